@@ -1,0 +1,19 @@
+"""Small join helpers shared by the domain operators."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimensions at or under this many rows are broadcast; larger ones shuffle.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``dim`` for broadcast only after checking its size.
+
+    The row count is a single control value; past the bound the caller's join
+    stays a shuffle join (AQE may still convert it at run time).
+    """
+    n = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if n <= max_rows else dim
