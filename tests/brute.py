@@ -76,3 +76,70 @@ def monitor(points, threshold=5.0):
             mix = " | ".join(f"{c}: {n / total * 100:.1f}%" for c, n in items)
             out[key] = (total, answered, asr, mix)
     return out
+
+
+def _envelope(status, body):
+    """(reason_code, parsed) for one landed page, per the service's rules."""
+    import json
+
+    if status != 200:
+        return "http", None
+    try:
+        obj = json.loads(body)
+    except Exception:
+        return "bad_json", None
+    if not isinstance(obj, dict):
+        return "bad_json", None
+    if "error" not in obj:
+        return "missing_error", obj
+    err = obj["error"]
+    if isinstance(err, bool) or not isinstance(err, (int, float)) or err != 0:
+        return "error_flag", obj
+    return None, obj
+
+
+def paged_scan(pages):
+    """Sequential scan per request: list of (request_id, page_start, seq, n, total),
+    and per-request outcome (status, n_records, header, reason) with records."""
+    by_req = {}
+    for p in sorted(pages, key=lambda p: (p["request_id"], p["page_start"], p["fetched_at"])):
+        by_req.setdefault(p["request_id"], {}).setdefault(p["page_start"], p)
+    read_rows, outcomes = [], {}
+    for req, pg in by_req.items():
+        first = pg.get(0)
+        if first is None:
+            outcomes[req] = ("failed", 0, None, "missing_page", [])
+            continue
+        code0, obj0 = _envelope(first["http_status"], first["body"])
+        total = obj0.get("total_records") if code0 is None else None
+        records, fail, offset, seq = [], None, 0, 0
+        while True:
+            page = pg.get(offset)
+            if page is None:
+                fail = fail or "missing_page"
+                break
+            code, obj = _envelope(page["http_status"], page["body"])
+            data = (obj or {}).get("data")
+            n = len(data) if isinstance(data, list) else 0
+            read_rows.append((req, offset, seq, n, total))
+            if code is not None:
+                fail = fail or code
+                break
+            if n == 0:
+                break
+            records.extend(data)
+            offset += 1000
+            seq += 1
+            if total is None or offset >= total:
+                break
+        header = list(records[0].keys()) if records else None
+        if fail is None and header is not None and any(set(r) - set(header) for r in records):
+            fail = "extra_key"
+        outcomes[req] = (
+            "exported" if fail is None else "failed",
+            len(records) if fail is None else 0,
+            ",".join(header) if header is not None else None,
+            fail,
+            records,
+        )
+    return read_rows, outcomes

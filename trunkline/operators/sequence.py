@@ -1,0 +1,32 @@
+"""Running offsets without a window over a whole (possibly huge) group."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+BLOCK = 1024
+
+
+def running_offsets(df: DataFrame, group: Sequence[str], seq: str, size: str, out: str = "offset") -> DataFrame:
+    """Add ``out``: the sum of ``size`` over earlier rows of the group by ``seq``.
+
+    ``seq`` is a dense non-negative integer position.  Rows are bucketed into
+    blocks of ``BLOCK`` positions; block totals (a grouped aggregate) get a
+    prefix sum over the few blocks of a group, and rows a prefix sum within
+    their block.  No window partition is larger than one block or one
+    group's block list, however large the group.
+    """
+    group = list(group)
+    blocked = df.withColumn("_block", F.floor(F.col(seq) / BLOCK))
+    totals = blocked.groupBy(*group, "_block").agg(F.sum(size).alias("_block_size"))
+    w_blocks = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.withColumn("_block_start", F.coalesce(F.sum("_block_size").over(w_blocks), F.lit(0)))
+    w_rows = Window.partitionBy(*group, "_block").orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
+    within = blocked.withColumn("_in_block", F.coalesce(F.sum(size).over(w_rows), F.lit(0)))
+    joined = within.join(starts.select(*group, "_block", "_block_start"), [*group, "_block"], "left")
+    return joined.withColumn(out, (F.col("_block_start") + F.col("_in_block")).cast("bigint")).drop(
+        "_block", "_block_start", "_in_block"
+    )
