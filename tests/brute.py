@@ -143,3 +143,105 @@ def paged_scan(pages):
             records,
         )
     return read_rows, outcomes
+
+
+WS_RE = re.compile(r"\s+")
+
+
+def squish(s):
+    return None if s is None else WS_RE.sub(" ", s).strip()
+
+
+def p_int(s, bits):
+    if s is None or not re.fullmatch(r"[+-]?[0-9]+", s):
+        return None
+    v = int(s)
+    return v if -(2 ** (bits - 1)) <= v < 2 ** (bits - 1) else None
+
+
+def p_ts(s):
+    import datetime as dt
+
+    if s is None:
+        return None
+    m = re.fullmatch(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})", s)
+    if m:
+        y, mo, d, h, mi, se = map(int, m.groups())
+    else:
+        m = re.fullmatch(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})", s)
+        if not m:
+            return None
+        d, mo, y, h, mi, se = map(int, m.groups())
+    try:
+        return dt.datetime(y, mo, d, h, mi, se)
+    except ValueError:
+        return None
+
+
+def p_brl(s):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    if s is None:
+        return None
+    t = s.replace("R$", "").strip().replace(".", "").replace(",", ".")
+    if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", t):
+        return None
+    v = Decimal(t).quantize(Decimal("0.00001"), rounding=ROUND_HALF_UP)
+    return v if abs(v) < Decimal(10) ** 7 else None
+
+
+def typed(cells):
+    vals = {
+        "campaign_id": p_int(cells[0], 64), "registered_at": p_ts(cells[5]),
+        "file_rows": p_int(cells[6], 32), "sent": p_int(cells[7], 32), "blacklisted": p_int(cells[8], 32),
+        "errors": p_int(cells[9], 32), "amount": p_brl(cells[10]),
+    }
+    bad = next((k for k in ("campaign_id", "registered_at", "file_rows", "sent", "blacklisted", "errors", "amount")
+                if vals[k] is None), None)
+    vals.update(type_name=cells[1], name=cells[2], cost_center=cells[3], client=cells[4],
+                status=cells[11] if len(cells) > 11 else "Finalizada")
+    return vals, bad
+
+
+def history_load(pages, parse_page):
+    """Sequential loader: per page (run_id, page_start, outcome, body_rows, accepted),
+    and per run the accepted records in order, and whether it failed."""
+    runs = {}
+    for p in pages:
+        runs.setdefault(p["run_id"], []).append(p)
+    page_rows, run_out = [], {}
+    for run, pgs in runs.items():
+        pgs.sort(key=lambda p: p["page_start"])
+        seen, records, failed = set(), [], False
+        for p in pgs:
+            parsed = parse_page(p["body"])
+            body_rows = len(parsed["rows"])
+            if not parsed["has_table"]:
+                page_rows.append((run, p["page_start"], "failed", body_rows, 0))
+                failed = True
+                break
+            if body_rows == 0:
+                page_rows.append((run, p["page_start"], "stop_empty", 0, 0))
+                break
+            acc = []
+            for raw in parsed["rows"]:
+                cells = [squish(c) for c in raw]
+                if len(cells) < 11:
+                    continue
+                cid = p_int(cells[0], 64)
+                if cid is None or cid in seen:
+                    continue
+                seen.add(cid)
+                vals, bad = typed(cells)
+                if bad is None:
+                    acc.append(vals)
+            if not acc:
+                page_rows.append((run, p["page_start"], "stop_no_new", body_rows, 0))
+                break
+            page_rows.append((run, p["page_start"], "loaded", body_rows, len(acc)))
+            records.extend(acc)
+            if body_rows < 1000:
+                break
+        first_fetch = min(p["fetched_at"] for p in pgs)
+        run_out[run] = {"failed": failed, "records": [] if failed else records, "order": (first_fetch, run)}
+    return page_rows, run_out

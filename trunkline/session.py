@@ -31,10 +31,19 @@ def state_root(spark: SparkSession) -> str:
     if not root:
         root = tempfile.mkdtemp(prefix="trunkline-")
         spark.conf.set(CHECKPOINT_CONF, root)
+    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and cut its lineage, so
+    expensive upstream work (Python parsing) runs once for several uses and
+    lost executors recompute nothing upstream."""
+    state_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder unique to one run of ``job`` under the shared state root."""
     path = f"{state_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
