@@ -345,3 +345,14 @@ SELECT campaign_id, type_id, name, cost_center, client, registered_at, file_rows
        errors, amount, status
 FROM latest
 """
+
+
+def jdbc_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The campaign history read table from the campaign and type tables.
+
+    Deployments reading the service database use ``sources.tables.
+    read_jdbc_table`` for both tables; here the lake copies are read.
+    """
+    from trunkline.sources.tables import campaign_read_view
+
+    return campaign_read_view(read_table(spark, tables_dir, "campaigns"), read_table(spark, tables_dir, "campaign_types"))
