@@ -142,9 +142,12 @@ def classify_rows(rows: DataFrame, cells: str = "cells") -> DataFrame:
     attached.
     """
     collapsed = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    sq = with_tie_breaker(squish_cells(collapsed, cells), cells)
-    wide = full_width(sq, cells)
-    short = sq.where(F.size(cells) < MIN_CELLS)
+    # Squishing never changes the number of cells, so width is tested on the
+    # raw array and the squish runs once per kept row.
+    wide = with_tie_breaker(squish_cells(full_width(collapsed, cells), cells), cells)
+    short = with_tie_breaker(
+        squish_cells(collapsed.where(F.size(cells) < MIN_CELLS), cells), cells
+    )
     typed = with_typed_fields(wide, cells)
     with_id = typed.where(F.col("campaign_id").isNotNull())
     flagged = first_seen_flags(with_id)

@@ -13,7 +13,7 @@ from trunkline.functions.parse import parse_timestamp as ts_expr
 from trunkline.functions.text import squish as squish_expr
 from trunkline.operators import campaigns as ops
 from trunkline.operators.upsert import latest_per_key, merge_latest
-from trunkline.session import new_run_dir, read_table, table_path
+from trunkline.session import materialize, new_run_dir, read_table, table_path
 from trunkline.sinks.snapshot import SnapshotTable
 
 HISTORY_ROW_CAP = 10_000
@@ -25,7 +25,7 @@ def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _wide_squished(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.full_width(ops.squish_cells(_rows(spark, tables_dir)))
+    return ops.squish_cells(ops.full_width(_rows(spark, tables_dir)))
 
 
 def squish(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,18 +155,22 @@ def history_period_filter(
 # Loads into the keyed table.
 
 
-def cells_load_updates(rows: DataFrame, types: DataFrame) -> DataFrame:
+def cells_load_updates(classified: DataFrame, types: DataFrame) -> DataFrame:
     """Accepted rows of all runs collapsed to one row per id, the latest run
-    (by ``landed_at``, then ``run_id``) winning, with its order key."""
-    accepted = ops.accepted_rows(rows, types)
+    (by ``landed_at``, then ``run_id``) winning, with its order key.
+
+    ``classified`` is the output of ``operators.campaigns.classify_rows``.
+    """
+    accepted = ops.lookup_type_ids(classified.where(F.col("outcome") == "accepted"), types)
     stamped = accepted.withColumn("_applied_at", F.col("landed_at")).withColumn("_applied_run", F.col("run_id"))
     cols = [*ops.CAMPAIGN_COLUMNS, "_applied_at", "_applied_run"]
     return latest_per_key(stamped.select(*cols), "campaign_id", ["_applied_at", "_applied_run"])
 
 
-def apply_cells_load(spark: SparkSession, table: SnapshotTable, rows: DataFrame, types: DataFrame, note: str = "") -> int:
-    """Merge every run in ``rows`` into ``table`` as one new snapshot."""
-    updates = cells_load_updates(rows, types)
+def apply_cells_load(spark: SparkSession, table: SnapshotTable, classified: DataFrame, types: DataFrame,
+                     note: str = "") -> int:
+    """Merge the accepted rows of every classified run into ``table`` as one new snapshot."""
+    updates = cells_load_updates(classified, types)
     columns = [c for c in ops.CAMPAIGN_COLUMNS if c != "campaign_id"]
     merged = merge_latest(table.read(), updates, "campaign_id", columns)
     return table.commit(merged, note)
@@ -182,14 +186,14 @@ def campaign_cells_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_dir = new_run_dir(spark, "campaign_cells_load")
     rows = _rows(spark, tables_dir)
     types = read_table(spark, tables_dir, "campaign_types")
-    classified = ops.classify_rows(rows)
+    classified = materialize(ops.classify_rows(rows))
     quarantine = classified.where(F.col("outcome") == "rejected").select(*ops.ROW_KEYS, "reject_reason", "cells")
     quarantine.write.parquet(f"{run_dir}/rejects")
     report = classified.groupBy("run_id").agg(F.count(F.when(F.col("outcome") == "accepted", 1)).alias("accepted"))
     report.write.parquet(f"{run_dir}/report")
     table = SnapshotTable(spark, f"{run_dir}/campaigns")
     table.adopt(table_path(tables_dir, "campaigns"))
-    apply_cells_load(spark, table, rows, types, note="cells-load")
+    apply_cells_load(spark, table, classified, types, note="cells-load")
     return table.read().select(*ops.CAMPAIGN_COLUMNS)
 
 
