@@ -1,4 +1,4 @@
-"""Plain-Python versions of the decoders, used as independent references."""
+"""Plain-Python versions of the decoders, used as independent checks."""
 
 from __future__ import annotations
 

@@ -92,7 +92,7 @@ def zip_archive_export(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 # ---------------------------------------------------------------------------
-# Reference statements (DuckDB).
+# Equivalent DuckDB statements.
 
 RANGE_SQL = """
 SELECT * FROM cdr

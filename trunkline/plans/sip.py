@@ -150,7 +150,7 @@ def alert_subject(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference statements (DuckDB) for the jobs above.
+# Equivalent DuckDB statements for the jobs above.
 
 _CODED_COUNTS_CTE = """
 obs AS (

@@ -47,7 +47,7 @@ def campaign_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 # ---------------------------------------------------------------------------
-# Reference statements (DuckDB): the batch results the streams converge to.
+# Equivalent DuckDB statements: the batch results the streams converge to.
 
 _PERIOD_CTE = """
 obs AS (
