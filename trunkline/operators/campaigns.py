@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trunkline.functions.parse import parse_bigint, parse_brl, parse_int, parse_timestamp
-from trunkline.functions.text import WHITESPACE_CLASS, squish_all
+from trunkline.functions.text import WHITESPACE_CLASS, squish, squish_all
 from trunkline.operators.common import broadcast_if_small
 
 # Positions of the history-table cells, in order.
@@ -54,6 +54,15 @@ def cell(i: int, cells: str = "cells") -> Column:
     return F.get(F.col(cells), i)
 
 
+def squished_cell(i: int, cells: str = "cells") -> Column:
+    """The i-th cell (0-based) with whitespace squished, NULL past the end.
+
+    Squishing one cell at a time keeps each cell's regex work to one pass
+    however many fields refer to the row's cells.
+    """
+    return squish(cell(i, cells))
+
+
 def squish_cells(rows: DataFrame, cells: str = "cells") -> DataFrame:
     return rows.withColumn(cells, squish_all(cells))
 
@@ -75,24 +84,27 @@ def status_with_default(cells: str = "cells", default: str = DEFAULT_STATUS) ->
 
 
 def with_typed_fields(rows: DataFrame, cells: str = "cells") -> DataFrame:
-    """Add typed columns and ``reject_reason`` (first bad field, else NULL).
+    """Add typed columns and ``reject_reason`` (first bad field, else NULL),
+    and squish ``cells``.
 
-    Expects squished, full-width rows.
+    Expects full-width rows with raw cells; every field squishes its own cell.
     """
+    keep = [x for x in rows.columns if x != cells]
     typed = rows.select(
-        "*",
-        parse_bigint(cell(0, cells)).alias("campaign_id"),
-        cell(1, cells).alias("type_name"),
-        cell(2, cells).alias("name"),
-        cell(3, cells).alias("cost_center"),
-        cell(4, cells).alias("client"),
-        parse_timestamp(cell(5, cells)).alias("registered_at"),
-        parse_int(cell(6, cells)).alias("file_rows"),
-        parse_int(cell(7, cells)).alias("sent"),
-        parse_int(cell(8, cells)).alias("blacklisted"),
-        parse_int(cell(9, cells)).alias("errors"),
-        parse_brl(cell(10, cells)).alias("amount"),
-        status_with_default(cells).alias("status"),
+        *keep,
+        squish_all(cells).alias(cells),
+        parse_bigint(squished_cell(0, cells)).alias("campaign_id"),
+        squished_cell(1, cells).alias("type_name"),
+        squished_cell(2, cells).alias("name"),
+        squished_cell(3, cells).alias("cost_center"),
+        squished_cell(4, cells).alias("client"),
+        parse_timestamp(squished_cell(5, cells)).alias("registered_at"),
+        parse_int(squished_cell(6, cells)).alias("file_rows"),
+        parse_int(squished_cell(7, cells)).alias("sent"),
+        parse_int(squished_cell(8, cells)).alias("blacklisted"),
+        parse_int(squished_cell(9, cells)).alias("errors"),
+        parse_brl(squished_cell(10, cells)).alias("amount"),
+        F.coalesce(squished_cell(11, cells), F.lit(DEFAULT_STATUS)).alias("status"),
     )
     reason: Column = F.lit(None).cast("string")
     for name in reversed(CHECKED_FIELDS):
@@ -144,10 +156,8 @@ def classify_rows(rows: DataFrame, cells: str = "cells") -> DataFrame:
     collapsed = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
     # Squishing never changes the number of cells, so width is tested on the
     # raw array and the squish runs once per kept row.
-    wide = with_tie_breaker(squish_cells(full_width(collapsed, cells), cells), cells)
-    short = with_tie_breaker(
-        squish_cells(collapsed.where(F.size(cells) < MIN_CELLS), cells), cells
-    )
+    wide = with_tie_breaker(full_width(collapsed, cells), cells)
+    short = squish_cells(with_tie_breaker(collapsed.where(F.size(cells) < MIN_CELLS), cells), cells)
     typed = with_typed_fields(wide, cells)
     with_id = typed.where(F.col("campaign_id").isNotNull())
     flagged = first_seen_flags(with_id)

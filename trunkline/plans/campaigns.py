@@ -24,8 +24,9 @@ def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "campaign_rows")
 
 
-def _wide_squished(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.squish_cells(ops.full_width(_rows(spark, tables_dir)))
+def _wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full-width rows with raw cells; fields squish the cells they use."""
+    return ops.full_width(_rows(spark, tables_dir))
 
 
 def squish(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,14 +50,15 @@ def cells_to_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def status_default(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status of each full-width row: the 12th cell, or ``Finalizada`` when absent."""
-    rows = _wide_squished(spark, tables_dir)
-    return rows.select(*ops.ROW_KEYS, ops.status_with_default().alias("status"))
+    rows = _wide(spark, tables_dir)
+    status = F.coalesce(ops.squished_cell(11), F.lit(ops.DEFAULT_STATUS))
+    return rows.select(*ops.ROW_KEYS, status.alias("status"))
 
 
 def parse_int(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The strictly parsed id and four counters of each full-width row."""
-    rows = _wide_squished(spark, tables_dir)
-    c = ops.cell
+    rows = _wide(spark, tables_dir)
+    c = ops.squished_cell
     return rows.select(
         *ops.ROW_KEYS,
         parse_bigint(c(0)).alias("campaign_id"),
@@ -69,21 +71,21 @@ def parse_int(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_brl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Money amounts of each full-width row, in Brazilian notation."""
-    rows = _wide_squished(spark, tables_dir)
-    return rows.select(*ops.ROW_KEYS, ops.cell(10).alias("amount_text"), brl_expr(ops.cell(10)).alias("amount"))
+    rows = _wide(spark, tables_dir)
+    return rows.select(*ops.ROW_KEYS, ops.squished_cell(10).alias("amount_text"), brl_expr(ops.squished_cell(10)).alias("amount"))
 
 
 def parse_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registration times of each full-width row, in either accepted shape."""
-    rows = _wide_squished(spark, tables_dir)
+    rows = _wide(spark, tables_dir)
     return rows.select(
-        *ops.ROW_KEYS, ops.cell(5).alias("registered_text"), ts_expr(ops.cell(5)).alias("registered_at")
+        *ops.ROW_KEYS, ops.squished_cell(5).alias("registered_text"), ts_expr(ops.squished_cell(5)).alias("registered_at")
     )
 
 
 def typed_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full-width rows whose every field types, without de-duplication."""
-    typed = ops.with_typed_fields(_wide_squished(spark, tables_dir))
+    typed = ops.with_typed_fields(_wide(spark, tables_dir))
     return typed.where(F.col("reject_reason").isNull()).select(
         *ops.ROW_KEYS, "campaign_id", "type_name", "name", "cost_center", "client", "registered_at",
         "file_rows", "sent", "blacklisted", "errors", "amount", "status",
@@ -92,15 +94,15 @@ def typed_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def campaign_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full-width rows that fail typing, with their cells and first bad field."""
-    typed = ops.with_typed_fields(_wide_squished(spark, tables_dir))
+    typed = ops.with_typed_fields(_wide(spark, tables_dir))
     return typed.where(F.col("reject_reason").isNotNull()).select(*ops.ROW_KEYS, "reject_reason", "cells")
 
 
 def first_seen_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first row of each campaign id within each run."""
-    rows = _wide_squished(spark, tables_dir)
+    rows = _wide(spark, tables_dir)
     idrows = ops.with_tie_breaker(rows).select(
-        *ops.ROW_KEYS, "_tie", parse_bigint(ops.cell(0)).alias("campaign_id")
+        *ops.ROW_KEYS, "_tie", parse_bigint(ops.squished_cell(0)).alias("campaign_id")
     ).where(F.col("campaign_id").isNotNull())
     return ops.first_seen_positions(idrows).select("run_id", "campaign_id", "page_start", "row_pos")
 
@@ -112,7 +114,7 @@ def type_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def campaign_type_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type id of each full-width row by exact type name, NULL when unknown."""
-    rows = _wide_squished(spark, tables_dir).select(*ops.ROW_KEYS, ops.cell(1).alias("type_name"))
+    rows = _wide(spark, tables_dir).select(*ops.ROW_KEYS, ops.squished_cell(1).alias("type_name"))
     types = read_table(spark, tables_dir, "campaign_types")
     return ops.lookup_type_ids(rows, types).select(*ops.ROW_KEYS, "type_name", "type_id")
 
