@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trunkline.llm import mixing, packing, sharding, token_store
+from trunkline.llm import ann_tree, embedding_dedup, jaccard_join, mixing, packing, sharding, token_store, url_reputation
 from trunkline.session import materialize, read_table, state_root
 
 # Maximal runs of anything but ASCII white space.
@@ -53,3 +53,39 @@ def shuffled_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 80% or more of their five-word shingles."""
+    return jaccard_join.similar_documents(read_table(spark, tables_dir, "documents"), length=5, percent=80)
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdict on every page: by rule, else by its host's record of poor or toxic documents.
+
+    A page's path names the document it shows; documents with labels are the labelled outcomes.
+    """
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    labels = read_table(spark, tables_dir, "labels").select(
+        "doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int").alias("bad")
+    )
+    shown = F.regexp_extract(url_reputation.url_path(F.col("url")), r"/(\d{1,18})(?:\.\w+)?/?$", 1)
+    outcomes = pages.select("url", F.when(shown != "", shown).cast("bigint").alias("doc_id")).join(labels, "doc_id")
+    return url_reputation.filter_urls(
+        pages,
+        outcomes,
+        allow=["com/", "www.example.com/en/"],
+        block=["example.com/en/", "net/es/", "net/fr/"],
+    )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 nearest vectors of every hundredth embedding."""
+    table = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return ann_tree.nearest_neighbours(table, table.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and groups of embeddings at a cosine of 0.9 or more, and which one of each group to keep."""
+    linked = embedding_dedup.link_near_vectors(read_table(spark, tables_dir, "embeddings"), threshold=0.9)
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
