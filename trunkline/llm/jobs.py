@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trunkline.llm import ann_tree, embedding_dedup, jaccard_join, mixing, packing, sharding, token_store, url_reputation
+from trunkline.llm import ann_tree, embedding_dedup, jaccard_join, mixing, packing, sharding, token_store, toxicity, url_reputation
 from trunkline.session import materialize, read_table, state_root
 
 # Maximal runs of anything but ASCII white space.
@@ -89,3 +89,12 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and groups of embeddings at a cosine of 0.9 or more, and which one of each group to keep."""
     linked = embedding_dedup.link_near_vectors(read_table(spark, tables_dir, "embeddings"), threshold=0.9)
     return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def scored_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labels; the rest is held out."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = toxicity.fit_labelled(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.DECISION).cast("int"))
