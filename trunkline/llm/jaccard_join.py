@@ -121,9 +121,19 @@ def _shared(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes[keep], owners[keep], common[keep]
 
 
-def _count_shared(table: pa.Table) -> pa.Table:
+def _count_shared(table: pa.Table, n_parts: int) -> pa.Table:
+    """How many shared shingles each owner has in a block, packed by ranges of owners."""
     owners, counts = np.unique(_shared(table)[1], return_counts=True)
-    return pa.table({"key": pa.array(owners, pa.int64()), "shared": pa.array(counts, pa.int64())})
+    part = owners % n_parts
+    held = np.unique(part)
+    cut = lambda x: pa.array([x[part == p].astype(np.int64).tobytes() for p in held], pa.binary())
+    return pa.table({"part": pa.array(held, pa.int64()), "keys": cut(owners), "counts": cut(counts)})
+
+
+def _sum_shared(table: pa.Table) -> pa.Table:
+    keys, counts = (np.frombuffer(b"".join(table[c].to_pylist()), np.int64) for c in ("keys", "counts"))
+    keys, place = np.unique(keys, return_inverse=True)
+    return pa.table({"key": keys, "shared": np.bincount(place, counts).astype(np.int64)})
 
 
 def _list_shared(table: pa.Table) -> pa.Table:
@@ -211,12 +221,15 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     total = classes.agg(F.sum("n")).first()[0] or 0
 
     part = 100 - percent + EXTRA_PERCENT
+    n_blocks = 1 + total * part // 100 // BLOCK_SHINGLES
     blocks = docs.select("text").mapInArrow(
-        partial(_lowest_shingles, length=length, percent=part, n_blocks=1 + total * part // 100 // BLOCK_SHINGLES),
+        partial(_lowest_shingles, length=length, percent=part, n_blocks=n_blocks),
         "block int, hashes binary, owners binary, sizes binary",
     )
-    shared = blocks.groupBy("block").applyInArrow(_count_shared, "key bigint, shared bigint")
-    shared = shared.groupBy("key").agg(F.sum("shared").alias("shared"))
+    shared = blocks.groupBy("block").applyInArrow(
+        lambda block: _count_shared(block, n_blocks), "part bigint, keys binary, counts binary"
+    )
+    shared = shared.groupBy("part").applyInArrow(_sum_shared, "key bigint, shared bigint")
     rest = classes.join(shared, "key").where(F.col("shared") * 100 >= F.col("n") * EXTRA_PERCENT)
 
     texts = docs.join(rest.select("doc_id", "key"), "doc_id")
