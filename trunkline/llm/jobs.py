@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trunkline.llm import ann_tree, embedding_dedup, jaccard_join, mixing, packing, sharding, token_store, toxicity, url_reputation
+from trunkline.llm import ann_tree, embedding_dedup, jaccard_join, mixing, packing, sharding, substring_dedup, token_store, toxicity, url_reputation
 from trunkline.session import materialize, read_table, state_root
 
 # Maximal runs of anything but ASCII white space.
@@ -13,14 +13,22 @@ WORD = r"[^\x20\x09-\x0D]+"
 TOKENIZER = "word_bpe_49k.json"
 
 
+def word_count(text: Column) -> Column:
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
+
+
+def source_weights(docs: DataFrame) -> DataFrame:
+    """Weights 3, 1, 2, 3, ... for the sources of ``docs`` in the order of their names, null last."""
+    rank = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    weight = F.element_at(F.array(F.lit(3), F.lit(1), F.lit(2)), rank % 3 + 1)
+    return docs.select("source").distinct().withColumn("weight", weight)
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Words that a mix at 150% of the corpus takes from each document, sources weighing 3, 1, 2, ..."""
+    """Words that a mix at 150% of the corpus takes from each document."""
     docs = read_table(spark, tables_dir, "documents")
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
-    docs = materialize(docs.select("doc_id", "source", size.alias("size")))
-    rank = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    weights = docs.select("source").distinct().withColumn("weight", F.element_at(F.array(*map(F.lit, (3, 1, 2))), rank % 3 + 1))
-    mixed = mixing.mix_sources(docs, weights, share=1.5, max_epochs=2)
+    docs = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    mixed = mixing.mix_sources(docs, source_weights(docs), share=1.5, max_epochs=2)
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
@@ -98,3 +106,10 @@ def scored_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.fit_labelled(docs, labels.where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.DECISION).cast("int"))
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without runs of 20 words that occurred before."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    kept = substring_dedup.drop_repeated_passages(docs, length=20, keep_layout=False)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))

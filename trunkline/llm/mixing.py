@@ -85,3 +85,21 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float, max_epochs: f
         .withColumn("taken", (F.col("_whole") * F.col("size") + part).cast("bigint"))
         .drop("_source", "_slice", "_order", "_before", "_whole", "_extra", "_start", "_start_in_slice")
     )
+
+
+def repeat_texts(mixed: DataFrame) -> DataFrame:
+    """Turn the decisions of :func:`mix_sources` into rows: each text as often as the mix takes it.
+
+    The last repetition may be of the text's first words only.  A text without words stays once if its
+    source is taken at all.
+    """
+    times = F.when(F.col("size") == 0, (F.col("target") > 0).cast("int")).otherwise(F.ceil(F.col("taken") / F.col("size")))
+    left = F.col("taken") - (F.col("_nth") - 1) * F.col("size")
+    words = F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), r"[\x20\x09-\x0D]+")
+    part = F.array_join(F.slice(words, F.lit(1), left.cast("int")), " ")
+    return (
+        mixed.where(times > 0)
+        .withColumn("_nth", F.explode(F.sequence(F.lit(1), times.cast("int"))))
+        .withColumn("text", F.when(left < F.col("size"), part).otherwise(F.col("text")))
+        .drop("_nth", "size", "source_size", "target", "taken")
+    )
