@@ -1,4 +1,5 @@
 import csv
+import datetime as dt
 import glob
 import io
 import os
@@ -94,14 +95,54 @@ def test_request_export_is_one_ordered_archive(spark, sf001, scratch):
 
 def test_empty_export_is_header_only(spark, sf001, scratch):
     calls = cdr.cdr_device_filter(spark, sf001, -1)
-    names, _ = cdr.export_calls_zip(calls, scratch)
-    assert len(names) == 1 and names[0].startswith("cdr_")
-    with zipfile.ZipFile(os.path.join(scratch, names[0])) as zf:
+    path = cdr.export_calls_zip(calls, scratch, dt.datetime(2026, 3, 21, 7, 5, 9))
+    assert path == f"file://{scratch}/cdr_20260321_070509.zip"
+    with zipfile.ZipFile(path.removeprefix("file://")) as zf:
         assert zf.read(zf.namelist()[0]) == (cdr_ops.CSV_HEADER + "\r\n").encode()
 
 
-def test_large_export_splits_into_ordered_parts(spark, sf001, scratch):
-    calls = cdr.cdr_device_filter(spark, sf001, None)
-    names, manifest = cdr.export_calls_zip(calls, scratch, rows_per_part=3000)
-    assert len(names) > 1
-    assert sum(r["rows"] for r in manifest.collect()) == calls.count()
+def test_export_is_the_same_archive_from_one_task_or_many(spark, sf001, scratch):
+    calls = cdr.cdr_device_filter(spark, sf001, None).dropDuplicates(["call_ts", "call_id"])
+    texts = []
+    for partitions in ("1", "13"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        try:
+            path = cdr.export_calls_zip(calls, f"{scratch}/{partitions}", dt.datetime(2026, 3, 21))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+            spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        with zipfile.ZipFile(path.removeprefix("file://")) as zf:
+            assert zf.testzip() is None
+            (entry,) = zf.namelist()
+            texts.append((entry, zf.read(entry)))
+    assert texts[0] == texts[1] and texts[0][1].count(b"\r\n") > calls.count()
+
+
+def test_failed_attempts_leave_no_files(spark, scratch):
+    from trunkline.sinks.files import write_text_files
+
+    lines = spark.range(1000).selectExpr("'a' AS file_key", "id", "if(id = 999, raise_error('broken'), 'x') AS line")
+    with pytest.raises(Exception, match="broken"):
+        write_text_files(lines, f"file://{scratch}", header="h", order=["id"])
+    assert os.listdir(scratch) == []
+
+
+def test_peak_concurrency_by_hand(spark):
+    at = lambda day, hour, minute: dt.datetime(2026, 3, day, hour, minute)
+    calls = [  # made up for the test: device, start, seconds
+        (7, at(1, 10, 0), 600), (7, at(1, 10, 5), 300), (7, at(1, 10, 10), 60), (7, at(1, 23, 50), 1200),
+        (0, at(1, 9, 0), 60), (None, at(1, 9, 0), 60), (7, at(2, 12, 0), 0), (7, at(2, 12, 0), None),
+        (8, at(1, 23, 0), 3600), (8, at(1, 12, 0), 1), (8, at(1, 13, 0), 1),
+    ]
+    df = spark.createDataFrame(calls, "device_id bigint, call_ts timestamp_ntz, duration_s bigint")
+    got = {(r.device_id, r.day.day): (r.peak_calls, r.peak_at) for r in cdr_ops.peak_concurrency(df).collect()}
+    assert got == {
+        (7, 1): (2, at(1, 10, 5)), (7, 2): (1, at(2, 0, 0)), (0, 1): (1, at(1, 9, 0)), (8, 1): (1, at(1, 12, 0)),
+    }
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_disposition_summary_matches_sql(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    assert_matches(cdr.cdr_disposition_summary(spark, tables), tables, cdr.DISPOSITION_SUMMARY_SQL)

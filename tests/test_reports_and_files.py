@@ -16,8 +16,10 @@ def test_browser_csv_one_file_per_cycle(spark, sf001, scratch):
     for r in sorted(rows, key=lambda r: (r["cycle_id"], r["collected_at"], r["point_pos"])):
         by_cycle.setdefault(r["cycle_id"], []).append(r["line"])
     files = glob.glob(os.path.join(scratch, "sip_*.csv"))
-    assert len(files) == len(by_cycle)
-    for cycle, lines in by_cycle.items():
+    cycles = {c["cycle_id"] for c in brute.table(sf001, "chart_pages")}
+    assert len(files) == len(cycles) >= len(by_cycle)
+    for cycle in cycles:
+        lines = by_cycle.get(cycle, [])
         data = open(os.path.join(scratch, f"sip_{cycle}.csv"), encoding="utf-8").read()
         assert data == "rota,sip_code,quantidade\n" + "".join(x + "\n" for x in lines)
     raw = brute.chart_points_raw(brute.table(sf001, "chart_pages"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trunkline.functions.formatting import csv_line, python_timestamp_text
@@ -65,4 +65,32 @@ def with_csv_line(cdr: DataFrame) -> DataFrame:
     return cdr.withColumn("line", csv_line(*fields))
 
 
+def peak_concurrency(calls: DataFrame) -> DataFrame:
+    """``device_id, day, peak_calls, peak_at`` from ``calls(device_id, call_ts, duration_s)``.
+
+    A call is in progress from its start up to, not including, its end, and
+    counts on every day it touches.  Starts and ends are netted per moment
+    before they are summed up in time order, within one device's day.
+    """
+    end = F.col("call_ts") + F.make_dt_interval(secs=F.col("duration_s"))
+    midnight = F.explode(F.sequence(F.to_date("call_ts"), F.to_date(F.col("end") - F.expr("INTERVAL 0.000001 SECOND"))))
+    days = (
+        calls.where(F.col("device_id").isNotNull() & (F.col("duration_s") > 0))
+        .select("device_id", "call_ts", end.alias("end"))
+        .select("device_id", "call_ts", "end", midnight.alias("day"))
+    )
+    start = F.greatest("call_ts", F.col("day").cast("timestamp_ntz"))
+    moments = days.select(
+        "device_id", "day", F.inline(F.array(
+            F.struct(start.alias("at"), F.lit(1).alias("change")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("change"))
+        ))
+    ).where(F.to_date("at") == F.col("day"))
+    changes = moments.groupBy("device_id", "day", "at").agg(F.sum("change").alias("change"))
+    running = F.sum("change").over(Window.partitionBy("device_id", "day").orderBy("at"))
+    peak = F.min(F.struct((-F.col("calls")).alias("calls"), "at")).alias("peak")  # most calls, then earliest
+    return changes.withColumn("calls", running).groupBy("device_id", "day").agg(peak).select(
+        "device_id", "day", (-F.col("peak.calls")).alias("peak_calls"), F.col("peak.at").alias("peak_at")
+    )
+
+
 CSV_HEADER = ",".join(CDR_COLUMNS)

@@ -3,20 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trunkline.operators import cdr as ops
-from trunkline.session import new_run_dir, read_table
-from trunkline.sinks.files import write_keyed_files, write_partition_files
+from trunkline.session import new_run_dir, qualified, read_table
+from trunkline.sinks.files import write_partition_files, write_text_files
 
 # The standard export request of the reports: ten days of one busy device.
 REQUEST = {"date_ini": "2026-03-10", "time_ini": "08:00", "date_end": "2026-03-20", "time_end": "18:00"}
 REQUEST_DEVICE = 4100
-# Rows per archive part of a filtered export; one part below this.
-ROWS_PER_PART = 5_000_000
 
 
 def _cdr(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,49 +32,39 @@ def cdr_device_filter(spark: SparkSession, tables_dir: str, device_id: int | Non
     return ops.device_filter(_cdr(spark, tables_dir), device_id)
 
 
-def export_calls_zip(
-    calls: DataFrame, out_dir: str, stamp: dt.datetime | None = None, rows_per_part: int = ROWS_PER_PART
-) -> tuple[list[str], DataFrame]:
-    """Write ``calls`` ordered by ``call_ts, call_id`` as zipped CSV.
+def export_calls_zip(calls: DataFrame, out_dir: str, stamp: dt.datetime | None = None) -> str:
+    """Write ``calls`` ordered by ``call_ts, call_id`` as the one CSV of an
+    archive ``cdr_<yyyyMMdd_HHmmss>.zip`` and return the archive's full path.
 
-    Below ``rows_per_part`` rows the result is one archive
-    ``cdr_<yyyyMMdd_HHmmss>.zip`` holding one CSV; above, the rows are
-    range-partitioned on the order key and each range becomes its own
-    ``cdr_<stamp>_part-NNNNN.zip``, so no single task compresses everything.
-    No row gives a header-only CSV.  Returns the archive names and manifest.
+    Each task formats and compresses one range of the order.  No rows give a
+    CSV with the header alone.
     """
-    stamp = stamp or dt.datetime.now()
-    name = f"cdr_{stamp:%Y%m%d_%H%M%S}"
-    lined = ops.with_csv_line(calls)
-    n = lined.count()
-    parts = max(1, math.ceil(n / rows_per_part))
-    if parts == 1:
-        keyed = lined.withColumn("file_key", F.lit(name))
-    else:
-        keyed = lined.repartitionByRange(parts, "call_ts", "call_id").withColumn(
-            "file_key", F.format_string(f"{name}_part-%05d", F.spark_partition_id())
-        )
-    manifest = write_keyed_files(
-        keyed, out_dir, header=ops.CSV_HEADER, compress="zip", order=["call_ts", "call_id"], job_id=name
+    name = f"cdr_{stamp or dt.datetime.now():%Y%m%d_%H%M%S}"
+    keyed = ops.with_csv_line(calls).withColumn("file_key", F.lit(name))
+    files = calls.sparkSession.createDataFrame([(name, ops.CSV_HEADER)], "file_key string, header string")
+    written = write_text_files(
+        keyed, qualified(calls.sparkSession, out_dir), files=files, order=["call_ts", "call_id"], compress=True
     )
-    return [r["file"] for r in manifest.select("file").collect()], manifest
+    return written.first()["path"]
 
 
 def cdr_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The standard export request: a time range of one device as zipped CSV.
 
-    Returns the exported rows; the archive lands in a fresh folder under the
-    session's shared state folder (or ``out_dir``).
+    Returns the exported rows.  The archive lands in ``out_dir`` or in a fresh
+    folder under the session's shared state folder; its path is the
+    ``archive`` entry in the metadata of the ``call_id`` column.
     """
     calls = ops.device_filter(ops.range_filter(_cdr(spark, tables_dir), **REQUEST), REQUEST_DEVICE)
-    export_calls_zip(calls, out_dir or new_run_dir(spark, "cdr_export"))
-    return calls
+    archive = export_calls_zip(calls, out_dir or new_run_dir(spark, "cdr_export"))
+    return calls.withMetadata("call_id", {"archive": archive})
 
 
 def cdr_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """All call records as CSV parts (one header each, CRLF), and each line."""
     lined = ops.with_csv_line(_cdr(spark, tables_dir))
-    write_partition_files(lined, out_dir or new_run_dir(spark, "cdr_csv"), header=ops.CSV_HEADER, prefix="cdr")
+    folder = qualified(spark, out_dir or new_run_dir(spark, "cdr_csv"))
+    write_partition_files(lined, folder, header=ops.CSV_HEADER, prefix="cdr")
     return lined.select(*ops.CDR_COLUMNS, "line")
 
 
@@ -85,12 +72,30 @@ def zip_archive_export(spark: SparkSession, tables_dir: str, out_dir: str | None
     """All call records as deflated zip archives of one CSV each, plus the
     manifest of what was written."""
     lined = ops.with_csv_line(_cdr(spark, tables_dir))
-    manifest = write_partition_files(
-        lined, out_dir or new_run_dir(spark, "cdr_zip"), header=ops.CSV_HEADER, prefix="cdr", compress="zip"
-    )
+    folder = qualified(spark, out_dir or new_run_dir(spark, "cdr_zip"))
+    manifest = write_partition_files(lined, folder, header=ops.CSV_HEADER, prefix="cdr", compress=True)
     return manifest.select(F.col("file").alias("archive"), "entry", "rows")
 
 
+def cdr_disposition_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The everyday call report: calls, answered calls and total duration per
+    day, device and disposition.  A record delivered twice counts once."""
+    calls = _cdr(spark, tables_dir).distinct()
+    return calls.groupBy(
+        F.to_date("call_ts").alias("day"), "device_id", F.upper("disposition").alias("disposition")
+    ).agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count(F.when(F.upper("disposition") == "ANSWERED", 1)).alias("answered"),
+        F.coalesce(F.sum("duration_s"), F.lit(0)).cast("bigint").alias("duration_s"),
+    )
+
+
+def cdr_peak_concurrency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device and day, the most calls in progress at once and when that was
+    first reached, to size trunks and licences."""
+    return ops.peak_concurrency(_cdr(spark, tables_dir).distinct())
+
+
 # ---------------------------------------------------------------------------
 # Equivalent DuckDB statements.
 
@@ -99,4 +104,10 @@ SELECT * FROM cdr
 WHERE call_ts >= TIMESTAMP '2026-03-10 08:00:00' AND call_ts < TIMESTAMP '2026-03-20 18:00:01'
 """
 DEVICE_SQL = "SELECT * FROM cdr WHERE device_id = 4100"
+DISPOSITION_SUMMARY_SQL = """
+SELECT CAST(call_ts AS DATE) AS day, device_id, upper(disposition) AS disposition, count(*) AS calls,
+       count(*) FILTER (WHERE upper(disposition) = 'ANSWERED') AS answered,
+       CAST(coalesce(sum(duration_s), 0) AS BIGINT) AS duration_s
+FROM (SELECT DISTINCT * FROM cdr) GROUP BY 1, 2, 3
+"""
 RANGE_DEVICE_SQL = RANGE_SQL + " AND device_id = 4100"

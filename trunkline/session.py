@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -20,20 +19,33 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI; a path without a scheme is one on the session's default file system."""
+    if "://" in path:
+        return path
+    if path.startswith("file:"):
+        return "file:///" + path[len("file:") :].lstrip("/")
+    default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///")
+    return default.rstrip("/").removesuffix(":") + ("://" if default.rstrip("/").endswith(":") else "") + path
+
+
 def state_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints, snapshots and exports.
+    """Shared folder for checkpoints, snapshots and exports, as a URI.
 
-    The cluster names it in ``spark.checkpoint.dir``; it must be storage every
-    executor can reach.  Only when the session leaves it unset (a laptop or a
-    test) is a fresh local folder created and registered.
+    The cluster names it in ``spark.checkpoint.dir``.  Where that is unset, a fresh folder on the
+    default file system serves.  A local one only does when all of Spark runs on this machine.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        root = tempfile.mkdtemp(prefix="trunkline-")
+        root = qualified(spark, f"/tmp/trunkline-{uuid.uuid4().hex}")
+        if root.startswith("file:"):
+            if not spark.sparkContext.master.startswith("local"):
+                raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
+            root = qualified(spark, tempfile.mkdtemp(prefix="trunkline-"))
         spark.conf.set(CHECKPOINT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    return qualified(spark, root).rstrip("/")
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -45,8 +57,5 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A folder unique to one run of ``job`` under the shared state root."""
-    path = f"{state_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """URI of a folder unique to one run of ``job`` under the shared state root."""
+    return f"{state_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"

@@ -43,12 +43,10 @@ class SnapshotTable:
         top = log.orderBy(F.col("version").desc()).select("version", "path").limit(1).collect()
         return (top[0]["version"], top[0]["path"]) if top else None
 
-    def notes(self) -> set[str]:
-        """Notes of committed versions (used to skip replayed batches)."""
+    def has_note(self, note: str) -> bool:
+        """Whether a version was committed with ``note`` (used to skip replayed batches)."""
         log = self._log()
-        if log is None:
-            return set()
-        return {r["note"] for r in log.select("note").distinct().collect() if r["note"]}
+        return log is not None and not log.where(F.col("note") == note).isEmpty()
 
     def read(self) -> DataFrame:
         cur = self.current()
