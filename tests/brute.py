@@ -128,13 +128,13 @@ def paged_scan(pages):
             if n == 0:
                 break
             records.extend(data)
+            if any(set(r) - set(records[0]) for r in data):
+                fail = fail or "extra_key"
             offset += 1000
             seq += 1
             if total is None or offset >= total:
                 break
         header = list(records[0].keys()) if records else None
-        if fail is None and header is not None and any(set(r) - set(header) for r in records):
-            fail = "extra_key"
         outcomes[req] = (
             "exported" if fail is None else "failed",
             len(records) if fail is None else 0,

@@ -7,8 +7,12 @@ pattern stay aligned, and ``arrays_zip`` pairs them.
 
 from __future__ import annotations
 
+from html.parser import HTMLParser
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trunkline.functions.text import WHITESPACE_CLASS, html_unescape
 
@@ -17,6 +21,8 @@ _S = WHITESPACE_CLASS
 # One route option: a numeric value and its text, on one line (``[^\n]``
 # stands for "any character but a line break"), both repeats lazy.
 OPTION_PATTERN = r'<option value="([0-9]+)"[^\n]*?>([^\n]*?)</option>'
+# The element that the browser collector takes routes from.
+ROUTE_SELECT_ID = "txtRota"
 # The id of the "all routes" placeholder option.
 PLACEHOLDER_ROUTE_ID = "0"
 # A chart point as the collector reads it, with flexible spacing.
@@ -27,6 +33,11 @@ RAW_POINT_PATTERN = r"name:'([^']+)', y:([0-9]+)"
 EMPTY_REPORT_MARKER = "Nenhum registro"
 
 
+def trimmed(text: Column) -> Column:
+    """``text`` without white space at its ends, line breaks and no-break spaces included."""
+    return F.regexp_replace(text, f"^{_S}+|{_S}+$", "")
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -55,10 +66,55 @@ def route_catalog(pages: DataFrame, keep: tuple[str, ...] = ("cycle_id", "server
         *keep, F.posexplode(kept).alias("option_pos", "o")
     )
     return exploded.select(
-        *keep, "option_pos", F.col("o.route_id").alias("route_id"), F.trim(F.col("o.name")).alias("route")
+        *keep, "option_pos", F.col("o.route_id").alias("route_id"), trimmed(F.col("o.name")).alias("route")
     )
 
 
+class _RouteOptions(HTMLParser):
+    """Options of the route selection: value and text, in document order."""
+
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.inside = self.open = False
+        self.options: list[list] = []
+
+    def handle_starttag(self, tag, attrs):
+        if tag == "select":
+            self.inside = dict(attrs).get("id") == ROUTE_SELECT_ID
+        elif tag == "option" and self.inside:
+            self.options.append([dict(attrs).get("value"), ""])
+            self.open = True
+
+    def handle_endtag(self, tag):
+        if tag in ("option", "select"):
+            self.open = False
+            self.inside = self.inside and tag == "option"
+
+    def handle_data(self, data):
+        if self.open:
+            self.options[-1][1] += data
+
+
+@F.pandas_udf(T.ArrayType(T.StructType([T.StructField("route_id", T.StringType()), T.StructField("route", T.StringType())])))
+def _selected_routes(bodies: pd.Series) -> pd.Series:
+    def options(body: str) -> list[dict]:
+        page = _RouteOptions()
+        page.feed(body)
+        page.close()
+        # As in a browser, an option without a value attribute has its text as value.
+        named = [(" ".join(text.split()) if value is None else value, text.strip()) for value, text in page.options]
+        return [{"route_id": value, "route": text} for value, text in named if value]
+
+    return bodies.map(options)
+
+
+def browser_routes(pages: DataFrame, keep: tuple[str, ...] = ("cycle_id", "server")) -> DataFrame:
+    """``(…keep, option_pos, route_id, route)`` for every option with a value in
+    the route selection of a page, whatever the value, names decoded."""
+    options = pages.where(F.col("body").isNotNull()).select(*keep, F.posexplode(_selected_routes("body")).alias("option_pos", "o"))
+    return options.select(*keep, "option_pos", "o.route_id", "o.route")
+
+
 def option_counts(pages: DataFrame, keep: tuple[str, ...] = ("cycle_id",)) -> DataFrame:
     """Options matched per page and those left after dropping the placeholder."""
     opts = route_options("body")
@@ -112,10 +168,9 @@ def chart_points_raw(
         F.col("route").alias("_route"),
         F.posexplode(_pairs(F.col("body"), RAW_POINT_PATTERN, "label", "y")).alias("point_pos", "p"),
     )
-    trimmed = F.regexp_replace(html_unescape(F.col("_route")), f"^{_S}+|{_S}+$", "")
     return pts.select(
         *keep,
-        trimmed.alias("route"),
+        trimmed(html_unescape(F.col("_route"))).alias("route"),
         "point_pos",
         F.col("p.label").alias("sip_label"),
         F.col("p.y").try_cast("bigint").alias("calls"),

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trunkline.operators import campaigns as camp
-from trunkline.operators.common import broadcast_if_small
 
 
 def read_jdbc_table(
@@ -34,7 +33,7 @@ def campaign_read_view(campaigns: DataFrame, types: DataFrame) -> DataFrame:
     """The history read table: campaigns with the type as text and no status,
     as the history endpoint serves it."""
     names = camp.type_dictionary(types).groupBy("type_id").agg(F.min("type_name").alias("type_name"))
-    joined = campaigns.join(broadcast_if_small(names), "type_id", "left")
+    joined = campaigns.join(names, "type_id", "left")
     return joined.select(
         "campaign_id", "type_name", "name", "cost_center", "client", "registered_at",
         "file_rows", "sent", "blacklisted", "errors", "amount",
