@@ -20,12 +20,12 @@ partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trunkline.functions.parse import parse_bigint, parse_brl, parse_int, parse_timestamp
 from trunkline.functions.text import WHITESPACE_CLASS, squish, squish_all
-from trunkline.operators.common import broadcast_if_small
+from trunkline.session import materialize
 
 # Positions of the history-table cells, in order.
 CELL_NAMES = (
@@ -87,11 +87,12 @@ def with_typed_fields(rows: DataFrame, cells: str = "cells") -> DataFrame:
     """Add typed columns and ``reject_reason`` (first bad field, else NULL),
     and squish ``cells``.
 
-    Expects full-width rows with raw cells; every field squishes its own cell.
+    Expects raw cells; every field squishes its own cell.  The fields come out
+    of a one-element array, so that later filters on them do not make Spark
+    parse them again.
     """
     keep = [x for x in rows.columns if x != cells]
-    typed = rows.select(
-        *keep,
+    fields = F.struct(
         squish_all(cells).alias(cells),
         parse_bigint(squished_cell(0, cells)).alias("campaign_id"),
         squished_cell(1, cells).alias("type_name"),
@@ -106,6 +107,7 @@ def with_typed_fields(rows: DataFrame, cells: str = "cells") -> DataFrame:
         parse_brl(squished_cell(10, cells)).alias("amount"),
         F.coalesce(squished_cell(11, cells), F.lit(DEFAULT_STATUS)).alias("status"),
     )
+    typed = rows.select(*keep, F.inline(F.array(fields)))
     reason: Column = F.lit(None).cast("string")
     for name in reversed(CHECKED_FIELDS):
         reason = F.when(F.col(name).isNull(), F.lit(name)).otherwise(reason)
@@ -114,70 +116,50 @@ def with_typed_fields(rows: DataFrame, cells: str = "cells") -> DataFrame:
 
 def with_tie_breaker(rows: DataFrame, cells: str = "cells") -> DataFrame:
     """Add ``_tie``, a hash of the cells that orders rows landed at the same
-    position, so exactly one of them counts as first."""
+    position, so the same one of them counts as first in every run."""
     return rows.withColumn("_tie", F.xxhash64(cells))
 
 
-def first_seen_flags(idrows: DataFrame) -> DataFrame:
-    """Add ``is_first``: the row is the earliest of its id within its run.
+def first_seen_positions(idrows: DataFrame) -> DataFrame:
+    """One row per run and id with the position of its first row.
 
     ``idrows`` must carry ``run_id, campaign_id, page_start, row_pos, _tie``
     with a non-NULL ``campaign_id``.
     """
-    firsts = first_seen_positions(idrows).withColumn("is_first", F.lit(True))
-    keys = ["run_id", "campaign_id", "page_start", "row_pos", "_tie"]
-    return idrows.join(firsts, keys, "left").withColumn("is_first", F.coalesce("is_first", F.lit(False)))
-
-
-def first_seen_positions(idrows: DataFrame) -> DataFrame:
-    """One row per run and id with the position of its first row."""
     agg = idrows.groupBy("run_id", "campaign_id").agg(
         F.min(F.struct("page_start", "row_pos", "_tie")).alias("f")
     )
-    return agg.select(
-        "run_id", "campaign_id",
-        F.col("f.page_start").alias("page_start"), F.col("f.row_pos").alias("row_pos"), F.col("f._tie").alias("_tie"),
-    )
+    return agg.select("run_id", "campaign_id", "f.page_start", "f.row_pos")
 
 
 def classify_rows(rows: DataFrame, cells: str = "cells") -> DataFrame:
-    """Landed rows with their outcome, after squishing.
-
-    Exact copies of a landed row are collapsed first into one row with a
-    ``_copies`` count (a partial aggregate, so even a huge group of copies is
-    cheap); every copy after the first of an id is a duplicate.
+    """Landed rows with typed columns, ``reject_reason`` and their ``outcome``:
+    ``too_short``, ``bad_id``, ``duplicate``, ``rejected`` or ``accepted``.
 
-    ``outcome`` is ``too_short``, ``bad_id``, ``duplicate``, ``rejected`` or
-    ``accepted`` and applies to the first copy; the other ``_copies - 1``
-    copies share it when it is ``too_short``, ``bad_id`` or ``duplicate``
-    and are duplicates otherwise.  Typed columns and ``reject_reason`` are
-    attached.
+    Rows are typed in one pass and materialised with a row number.  The first
+    row of each id is found from narrow keys, so neither cells nor a hot id's
+    rows are sorted; of exact copies of a row, one is first and the others are
+    duplicates.
     """
-    collapsed = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    # Squishing never changes the number of cells, so width is tested on the
-    # raw array and the squish runs once per kept row.
-    wide = with_tie_breaker(full_width(collapsed, cells), cells)
-    short = squish_cells(with_tie_breaker(collapsed.where(F.size(cells) < MIN_CELLS), cells), cells)
-    typed = with_typed_fields(wide, cells)
-    with_id = typed.where(F.col("campaign_id").isNotNull())
-    flagged = first_seen_flags(with_id)
-    bad_id = typed.where(F.col("campaign_id").isNull()).withColumn("is_first", F.lit(False))
+    typed = materialize(with_typed_fields(with_tie_breaker(rows, cells), cells).withColumn("_row", F.monotonically_increasing_id()))
+    has_id = (F.size(cells) >= MIN_CELLS) & F.col("campaign_id").isNotNull()
+    firsts = typed.where(has_id).groupBy("run_id", "campaign_id").agg(
+        F.min(F.struct("page_start", "row_pos", "_tie", "_row")).alias("f")
+    )
+    flagged = typed.join(firsts.select(F.col("f._row").alias("_row"), F.lit(True).alias("_first")), "_row", "left")
     outcome = (
         F.when(F.size(cells) < MIN_CELLS, "too_short")
         .when(F.col("campaign_id").isNull(), "bad_id")
-        .when(~F.col("is_first"), "duplicate")
+        .when(F.col("_first").isNull(), "duplicate")
         .when(F.col("reject_reason").isNotNull(), "rejected")
         .otherwise("accepted")
     )
-    short_typed = short
-    for c in flagged.columns:
-        if c not in short_typed.columns:
-            short_typed = short_typed.withColumn(c, F.lit(None).cast(flagged.schema[c].dataType))
-    return (
-        flagged.unionByName(bad_id)
-        .unionByName(short_typed.select(*flagged.columns))
-        .withColumn("outcome", outcome)
-    )
+    return flagged.withColumn("outcome", outcome).drop("_row", "_tie", "_first")
+
+
+def quarantined(classified: DataFrame) -> DataFrame:
+    """Rows that a load rejects, with the first failing field: a bad id or any other."""
+    return classified.where(F.col("outcome").isin("bad_id", "rejected")).select(*ROW_KEYS, "reject_reason", "cells")
 
 
 def type_dictionary(types: DataFrame) -> DataFrame:
@@ -188,7 +170,7 @@ def type_dictionary(types: DataFrame) -> DataFrame:
 
 def lookup_type_ids(rows: DataFrame, types: DataFrame) -> DataFrame:
     """Attach ``type_id`` by exact, case-sensitive type name; unknown gives NULL."""
-    dictionary = broadcast_if_small(type_dictionary(types))
+    dictionary = type_dictionary(types)
     return rows.join(dictionary, "type_name", "left")
 
 
@@ -202,33 +184,22 @@ def accepted_rows(rows: DataFrame, types: DataFrame, cells: str = "cells") -> Da
 
 def load_audit(rows: DataFrame, cells: str = "cells") -> DataFrame:
     """Per run: raw rows split into too short, bad id, duplicate, rejected, accepted."""
-    classified = classify_rows(rows, cells)
-    copies = F.col("_copies")
-    kept = F.col("outcome").isin("rejected", "accepted")
-
-    def weighted(kind: str) -> Column:
-        return F.coalesce(F.sum(F.when(F.col("outcome") == kind, copies)), F.lit(0)).alias(kind)
-
-    def first_only(kind: str) -> Column:
-        return F.count(F.when(F.col("outcome") == kind, 1)).alias(kind)
-
-    duplicate = F.coalesce(F.sum(F.when(F.col("outcome") == "duplicate", copies)), F.lit(0)) + F.coalesce(
-        F.sum(F.when(kept, copies - 1)), F.lit(0)
-    )
-    return classified.groupBy("run_id").agg(
-        F.sum(copies).alias("rows"),
-        weighted("too_short"), weighted("bad_id"), duplicate.alias("duplicate"),
-        first_only("rejected"), first_only("accepted"),
+    kinds = ("too_short", "bad_id", "duplicate", "rejected", "accepted")
+    return classify_rows(rows, cells).groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count(F.when(F.col("outcome") == kind, 1)).alias(kind) for kind in kinds]
     )
 
 
-def first_rows_per_run(rows: DataFrame, n: int, order: tuple[str, ...] = ("page_start", "row_pos")) -> DataFrame:
-    """The first ``n`` rows of each run in arrival order.
+def first_rows_per_run(rows: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` rows of each run by ``page_start, row_pos``.
 
-    ``row_number() <= n`` lets Spark insert a per-task group limit before the
-    shuffle, so even a huge run moves at most ``n`` rows per map task.
+    Pages are counted first; only the page in which the limit falls, and those
+    before it, are kept, and rows are numbered within their page.  So no task
+    sorts more than a page, however long the run.
     """
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("run_id").orderBy(*order)
-    return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+    pages = rows.groupBy("run_id", "page_start").count()
+    earlier = Window.partitionBy("run_id").orderBy("page_start").rowsBetween(Window.unboundedPreceding, -1)
+    pages = pages.withColumn("_before", F.coalesce(F.sum("count").over(earlier), F.lit(0))).where(F.col("_before") < n)
+    place = F.row_number().over(Window.partitionBy("run_id", "page_start").orderBy("row_pos"))
+    numbered = rows.join(pages.drop("count"), ["run_id", "page_start"]).withColumn("_place", F.col("_before") + place)
+    return numbered.where(F.col("_place") <= n).select(rows.columns)

@@ -178,19 +178,18 @@ def apply_cells_load(spark: SparkSession, table: SnapshotTable, classified: Data
     return table.commit(merged, note)
 
 
-def campaign_cells_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+def campaign_cells_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load every landed run of cells into a fresh snapshot of ``campaigns``.
 
     Rejected rows are written to a quarantine table and accepted counts per
     run to a report table, next to the snapshot.  Returns the table after the
     load.
     """
-    run_dir = new_run_dir(spark, "campaign_cells_load")
+    run_dir = out_dir or new_run_dir(spark, "campaign_cells_load")
     rows = _rows(spark, tables_dir)
     types = read_table(spark, tables_dir, "campaign_types")
     classified = materialize(ops.classify_rows(rows))
-    quarantine = classified.where(F.col("outcome") == "rejected").select(*ops.ROW_KEYS, "reject_reason", "cells")
-    quarantine.write.parquet(f"{run_dir}/rejects")
+    ops.quarantined(classified).write.parquet(f"{run_dir}/rejects")
     report = classified.groupBy("run_id").agg(F.count(F.when(F.col("outcome") == "accepted", 1)).alias("accepted"))
     report.write.parquet(f"{run_dir}/report")
     table = SnapshotTable(spark, f"{run_dir}/campaigns")
@@ -205,9 +204,51 @@ def campaign_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return campaign_cells_load(spark, tables_dir)
 
 
+def campaign_load_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the load of all landed runs changes, per campaign with an accepted row.
+
+    ``change`` is ``inserted``, ``updated`` (``changed`` lists the columns) or
+    ``unchanged``; only the state after the last run counts.
+    """
+    classified = ops.classify_rows(_rows(spark, tables_dir))
+    after = cells_load_updates(classified, read_table(spark, tables_dir, "campaign_types"))
+    before = read_table(spark, tables_dir, "campaigns").select(
+        F.col("campaign_id"), F.struct(*ops.CAMPAIGN_COLUMNS[1:]).alias("_before")
+    )
+    names = [
+        F.when(~F.col(c).eqNullSafe(F.col(f"_before.{c}")), F.lit(c)) for c in ops.CAMPAIGN_COLUMNS[1:]
+    ]
+    is_new = F.col("_before").isNull()
+    changed = F.when(is_new, F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*names)))
+    compared = after.join(before, "campaign_id", "left").select("campaign_id", is_new.alias("_new"), changed.alias("changed"))
+    change = F.when(F.col("_new"), "inserted").when(F.size("changed") > 0, "updated").otherwise("unchanged")
+    return compared.select("campaign_id", change.alias("change"), "changed")
+
+
+def campaign_cost_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sent messages and amount per month and client, with the share of all
+    the month's messages that its busiest client sent."""
+    month = F.trunc("registered_at", "month").alias("month")
+    clients = read_table(spark, tables_dir, "campaigns").groupBy(month, "client").agg(
+        F.sum("sent").alias("sent"), F.sum("amount").cast("decimal(22,5)").alias("amount")
+    )
+    months = clients.groupBy("month").agg(
+        (F.try_divide(F.max("sent"), F.sum("sent")) * F.lit(100.0)).alias("busiest_share")
+    )
+    return clients.join(months, "month").select("month", "client", "sent", "amount", "busiest_share")
+
+
 # ---------------------------------------------------------------------------
 # Equivalent DuckDB statements.
 
+CLIENT_COSTS_SQL = """
+WITH c AS (
+  SELECT CAST(date_trunc('month', registered_at) AS DATE) AS month, client, CAST(sum(sent) AS BIGINT) AS sent,
+         CAST(sum(amount) AS DECIMAL(22,5)) AS amount
+  FROM campaigns GROUP BY 1, 2)
+SELECT *, max(sent) OVER (PARTITION BY month) / nullif(sum(sent) OVER (PARTITION BY month), 0) * 100 AS busiest_share
+FROM c
+"""
 _WS = r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
 

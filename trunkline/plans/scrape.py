@@ -11,8 +11,8 @@ from trunkline.functions.periods import trailing_period as trailing_period_expr
 from trunkline.functions.text import html_escape, html_unescape
 from trunkline.operators import reports
 from trunkline.operators import sip as sip_ops
-from trunkline.session import new_run_dir, read_table
-from trunkline.sinks.files import write_keyed_files
+from trunkline.session import new_run_dir, qualified, read_table
+from trunkline.sinks.files import write_text_files
 from trunkline.sources import sip_pages
 
 THRESHOLD = 5.0
@@ -34,6 +34,11 @@ def route_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sip_pages.route_catalog(_routes(spark, tables_dir))
 
 
+def browser_route_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The routes that the browser collector goes through on every route page."""
+    return sip_pages.browser_routes(_routes(spark, tables_dir))
+
+
 def drop_placeholder_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Options scraped per route page, and those kept without the placeholder."""
     return sip_pages.option_counts(_routes(spark, tables_dir))
@@ -88,14 +93,23 @@ def sip_scrape_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def sip_report_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One alert message per healthy collection cycle; failed cycles get none."""
+def _write_outbox(messages: DataFrame, folder: str) -> DataFrame:
+    """Write messages to the ``outbox`` table of ``folder`` and return them as written."""
+    path = f"{folder.rstrip('/')}/outbox"
+    messages.write.parquet(path)
+    return messages.sparkSession.read.parquet(path)
+
+
+def sip_report_outbox(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One alert message per healthy collection cycle, written to an outbox
+    table for the mailer; failed cycles get none."""
     flagged = _cycle_monitor(spark, tables_dir)
     route_html = html_escape(html_unescape(F.col("route")))
     rows = reports.report_rows(flagged, ["cycle_id"], route_html)
     healthy = _routes(spark, tables_dir).where(F.col("error").isNull()).select("cycle_id", "server", "fetched_at")
     out = reports.render_outbox(healthy, rows, ["cycle_id"], F.col("fetched_at"), THRESHOLD)
-    return out.select("cycle_id", "server", "subject", "n_flagged", "html")
+    out = out.select("cycle_id", "server", "subject", "n_flagged", "html")
+    return _write_outbox(out, out_dir or new_run_dir(spark, "sip_report_outbox"))
 
 
 def source_health(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,10 +143,11 @@ def sip_counts_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | N
         sip_pages.quoted_csv_text(F.col("sip_label")), F.lit(","), F.col("calls").cast("string"),
     )
     rows = pts.select("cycle_id", "collected_at", "point_pos", "route", "sip_label", "calls", line.alias("line"))
-    out_dir = out_dir or new_run_dir(spark, "sip_counts_csv")
-    write_keyed_files(
-        rows.withColumn("file_key", F.format_string("sip_%d", F.col("cycle_id"))),
-        out_dir, header=RAW_CSV_HEADER, line_end="\n", order=["collected_at", "point_pos"],
+    name = F.format_string("sip_%d", F.col("cycle_id")).alias("file_key")
+    cycles = _charts(spark, tables_dir).select(name, F.lit(RAW_CSV_HEADER).alias("header")).distinct()
+    write_text_files(
+        rows.select("*", name), qualified(spark, out_dir or new_run_dir(spark, "sip_counts_csv")),
+        files=cycles, line_end="\n", order=["collected_at", "point_pos"],
     )
     return rows
 
@@ -169,9 +184,14 @@ def route_fanout_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     routes = sip_pages.route_catalog(pages.select("cycle_id", "server", "body", start.alias("period_start"),
                                                   end.alias("period_end")),
                                      keep=("cycle_id", "server", "period_start", "period_end"))
-    charts = _charts(spark, tables_dir).select(
-        "cycle_id", "server", "route_id", "collected_at", "body", "error"
-    )
+    # A page may list a route twice; it is fetched once, under its first name.
+    routes = routes.groupBy("cycle_id", "server", "route_id", "period_start", "period_end").agg(
+        F.min_by(F.struct("option_pos", "route"), "option_pos").alias("_first")
+    ).select("cycle_id", "server", "route_id", "period_start", "period_end", "_first.*")
+    # A report that was fetched again replaces the one before.
+    charts = _charts(spark, tables_dir).groupBy("cycle_id", "server", "route_id").agg(
+        F.max_by(F.struct("collected_at", "body", "error"), "collected_at").alias("_last")
+    ).select("cycle_id", "server", "route_id", "_last.*")
     joined = routes.join(charts, ["cycle_id", "server", "route_id"], "left")
     return joined.select(
         "cycle_id", "server", "option_pos", "route_id", "route", "period_start", "period_end",
@@ -179,13 +199,14 @@ def route_fanout_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def sip_report_html(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The monitor report of every enabled server over all collected counts."""
+def sip_report_html(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The monitor report of every enabled server over all collected counts,
+    written to an outbox table."""
     flagged = sip_ops.monitor(read_table(spark, tables_dir, "sip_counts"), threshold=THRESHOLD)
     rows = reports.report_rows(flagged, ["server"], html_escape(F.col("route")))
     servers = read_table(spark, tables_dir, "sip_servers").where(F.col("enabled")).select("server")
     out = reports.render_outbox(servers, rows, ["server"], F.localtimestamp(), THRESHOLD)
-    return out.select("server", "subject", "n_flagged", "html")
+    return _write_outbox(out.select("server", "subject", "n_flagged", "html"), out_dir or new_run_dir(spark, "sip_report_html"))
 
 
 # ---------------------------------------------------------------------------

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trunkline.functions.formatting import alert_subject as subject_expr
@@ -123,6 +123,25 @@ def format_percent(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def route_degradation_streak(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive 20-minute periods in which a route is under 5% ASR,
+    to tell outages from blips.  A period without calls ends a run."""
+    counts = _counts(spark, tables_dir)
+    period = F.window("ts", "20 minutes").start
+    stats = ops.route_stats(
+        counts.withColumn("period", period), keys=("server", "route", "period"), with_mix=False
+    )
+    # Consecutive bad periods have the same distance between their number and their place.
+    place = F.row_number().over(Window.partitionBy("server", "route").orderBy("period"))
+    number = F.timestamp_diff("MINUTE", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("period")) / 20
+    return ops.low_asr(stats).withColumn("_run", number - place).groupBy("server", "route", "_run").agg(
+        F.min("period").alias("streak_start"),
+        (F.max("period") + F.expr("INTERVAL 20 MINUTES")).alias("streak_end"),
+        F.count(F.lit(1)).alias("periods"),
+        F.sum("total").alias("total"),
+    ).drop("_run")
+
+
 def sip_period_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calls per calendar day, server, route and exact label, zeros included."""
     obs = _counts(spark, tables_dir)

@@ -1,7 +1,8 @@
 """Streaming daily campaign load: each landed run upserted as it arrives.
 
 Each micro-batch holds whole runs (a run is landed as one file, and the
-file source never splits a file).  The batch is classified, its accepted
+file source never splits a file).  A run that goes on in a later batch stops
+the stream, because its first rows may hide or repeat later ones.  The batch is classified, its accepted
 rows collapsed to the latest run per id and merged into the snapshot
 table with "newer run wins" order keys, so runs take effect in
 ``landed_at, run_id`` order whatever order they arrive in.  A batch whose
@@ -35,12 +36,21 @@ class CampaignLoadStream:
     def reports_path(self) -> str:
         return f"{self.root}/reports"
 
+    def _check_whole(self, batch: DataFrame, batch_id: int) -> None:
+        if not self.table.has_note(f"batch-{batch_id - 1}"):
+            return
+        earlier = self.reports().where(F.col("batch_id") != batch_id)
+        split = batch.select("run_id").distinct().join(earlier, "run_id", "left_semi").first()
+        if split:
+            raise ValueError(f"run {split['run_id']} is spread over several files; land each run as one file")
+
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         note = f"batch-{batch_id}"
-        if note in self.table.notes():
+        if self.table.has_note(note):
             return
         batch = batch.persist()
         try:
+            self._check_whole(batch, batch_id)
             classified = camp.classify_rows(batch)
             accepted = classified.where(F.col("outcome") == "accepted")
             enriched = camp.lookup_type_ids(accepted, self.types)

@@ -1,9 +1,11 @@
 """Streaming route monitor over fixed periods.
 
 Every micro-batch is reduced to partial counts per (period, server, route,
-code) and written under its batch id; the flagged routes of every day the
-batch touched are then recomputed from all partials of those days and
-written with dynamic partition overwrite.  Consequences:
+code) and written under its day and batch id; the routes of every day the
+batch touched are then recomputed from that day's partials and written with
+dynamic partition overwrite.  Routes that are not flagged are written too, so
+a day always replaces itself, even when late calls clear its last flagged
+route.  Consequences:
 
 * every row counts however late it arrives - there is no watermark to drop
   it, and no unbounded state store: the state is the partials table;
@@ -38,8 +40,8 @@ def _partials(batch: DataFrame, minutes: int, keep: Callable[[Column], Column] |
     return per_code.withColumn("day", F.to_date("period_start"))
 
 
-def flagged_from_partials(partials: DataFrame, threshold: float = 5.0) -> DataFrame:
-    """Flagged periods and routes from per-code partial counts."""
+def routes_from_partials(partials: DataFrame, threshold: float = 5.0) -> DataFrame:
+    """Periods and routes from per-code partial counts, with ``flagged`` for a low ASR."""
     per_code = partials.groupBy("period_start", "period_end", "server", "route", "sip_code").agg(
         F.sum("calls").alias("calls")
     )
@@ -52,8 +54,7 @@ def flagged_from_partials(partials: DataFrame, threshold: float = 5.0) -> DataFr
     stats = g.withColumn("asr", F.try_divide(F.col("answered"), F.col("total")) * F.lit(100.0)).withColumn(
         "sip_mix", ops.mix_text(F.col("_codes"), F.col("total"))
     ).drop("_codes")
-    flagged = ops.rank_flagged(ops.low_asr(stats, threshold), ("period_start", "server"))
-    return flagged.withColumn("day", F.to_date("period_start"))
+    return stats.withColumn("flagged", F.col("asr") < threshold).withColumn("day", F.to_date("period_start"))
 
 
 class PeriodMonitorStream:
@@ -82,11 +83,18 @@ class PeriodMonitorStream:
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         partials = _partials(batch, self.minutes, self.keep).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        (partials.write.mode("overwrite").parquet(f"{self.partials_path}/batch_id={batch_id}"))
-        touched = spark.read.parquet(f"{self.partials_path}/batch_id={batch_id}").select("day").distinct()
+        # A replayed batch has the same days, so it replaces all that it wrote before.
+        (
+            partials.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day", "batch_id")
+            .parquet(self.partials_path)
+        )
         every = spark.read.schema(PARTIAL_SCHEMA).parquet(self.partials_path)
-        affected = every.join(F.broadcast(touched), "day", "left_semi")
-        result = flagged_from_partials(affected, self.threshold)
+        days = [r["day"] for r in every.where(F.col("batch_id") == batch_id).select("day").distinct().collect()]
+        if not days:
+            return
+        result = routes_from_partials(every.where(F.col("day").isin(days)), self.threshold)
         (
             result.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -108,7 +116,8 @@ class PeriodMonitorStream:
     def results(self) -> DataFrame:
         cols = ["period_start", "period_end", "server", "route", "total", "answered", "asr", "sip_mix", "position"]
         try:
-            return self.spark.read.parquet(self.results_path).select(*cols)
+            flagged = self.spark.read.parquet(self.results_path).where("flagged")
+            return ops.rank_flagged(flagged, ("period_start", "server")).select(*cols)
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
                 raise
