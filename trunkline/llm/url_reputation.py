@@ -51,20 +51,23 @@ def _parents(host: Column, long_suffixes: Sequence[str]) -> tuple[Column, Column
     return F.when(is_long, last(3)).otherwise(last(2)), F.when(is_long, last(2)).otherwise(last(1))
 
 
-def _precision(level: DataFrame) -> tuple[float, float]:
-    """Overall bad rate of ``level(n, bad)`` and the beta prior's precision (a + b) among its rows,
-    by the analysis-of-variance estimate of their intra-class correlation."""
-    seen = level.where("n > 0")
-    k, n, squares, bad, spread = seen.agg(
-        F.count(F.lit(1)), F.sum("n"), F.sum(F.col("n") * F.col("n")), F.sum("bad"), F.sum(F.col("bad") * F.col("bad") / F.col("n"))
+def _precision(level: DataFrame, *parent: str) -> float:
+    """Precision (a + b) of the beta prior that rows of ``level(n, bad)`` with the same parent share.
+
+    It follows from the rows' intra-class correlation, estimated by analysis of variance inside each
+    parent and pooled over all parents."""
+    families = level.where("n > 0").groupBy(*parent).agg(
+        F.count(F.lit(1)).alias("k"), F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares"),
+        F.sum("bad").alias("bad"), F.sum(F.col("bad") * F.col("bad") / F.col("n")).alias("spread"),
+    )
+    rate = (F.col("bad") + 0.5) / (F.col("n") + 1)
+    chance = rate * (1 - rate)
+    between, scale = families.agg(
+        F.sum(F.col("spread") - F.col("bad") * F.col("bad") / F.col("n") - (F.col("k") - 1) * chance),
+        F.sum(chance * (F.col("n") - F.col("squares") / F.col("n") - (F.col("k") - 1))),
     ).first()
-    if not k:
-        return 0.5, 2.0
-    rate = (bad + 0.5) / (n + 1)
-    between = (spread - bad * bad / n) / (rate * (1 - rate)) - (k - 1)
-    scale = n - squares / n - (k - 1)
-    correlation = min(0.5, max(0.001, between / scale)) if scale > 0 else 0.5
-    return rate, 1 / correlation - 1
+    correlation = min(0.5, max(0.001, between / scale)) if scale else 0.5
+    return 1 / correlation - 1
 
 
 def host_reputation(hosts: DataFrame, z: float = 1.64, long_suffixes: Sequence[str] = ()) -> DataFrame:
@@ -78,8 +81,10 @@ def host_reputation(hosts: DataFrame, z: float = 1.64, long_suffixes: Sequence[s
     hosts = materialize(hosts.withColumns({"_domain": domain, "_suffix": suffix}))
     counts = F.sum("n").alias("n"), F.sum("bad").alias("bad")
     domains, suffixes = hosts.groupBy("_suffix", "_domain").agg(*counts), hosts.groupBy("_suffix").agg(*counts)
-    overall, among_suffixes = _precision(suffixes)
-    (_, among_domains), (_, among_hosts) = _precision(domains), _precision(hosts)
+    n, bad = suffixes.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("bad"), F.lit(0))).first()
+    overall = (bad + 0.5) / (n + 1)
+    among_suffixes, among_domains = _precision(suffixes), _precision(domains, "_suffix")
+    among_hosts = _precision(hosts, "_suffix", "_domain")
 
     def shrunk(prior: Column, precision: float) -> Column:
         return (F.col("bad") + prior * precision) / (F.col("n") + precision)
