@@ -113,9 +113,8 @@ def link_near_vectors(table: DataFrame, threshold: float = 0.9, tile_rows: int =
     vectors = usable_vectors(table)
     same = materialize(vectors.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")))
     n = same.count()
-    everyone = table.select("vec_id")
     if not n:
-        return everyone.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))
+        return table.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))
     axes = principal_axes(same)
     reach = (2 * (1 - threshold)) ** 0.5 + SLACK  # unit vectors with this cosine are no further apart
 
@@ -141,12 +140,9 @@ def link_near_vectors(table: DataFrame, threshold: float = 0.9, tile_rows: int =
     groups = connected_components(found.select("vec_id", "root")).toDF("first_id", "component")
     links = found.groupBy(F.col("vec_id").alias("first_id")).agg(F.sum("n_links").alias("others"))
     classes = same.select("embedding", F.col("vec_id").alias("first_id"), "copies").join(links, "first_id", "left").join(groups, "first_id", "left")
-    members = vectors.join(classes, "embedding").select(
+    # Unusable vectors find no class and stay alone.
+    return table.select("vec_id", "embedding").join(classes, "embedding", "left").select(
         "vec_id",
-        (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "first_id").alias("component_id"),
+        (F.coalesce("others", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
+        F.coalesce("component", "first_id", "vec_id").alias("component_id"),
     )
-    alone = everyone.join(members.select("vec_id"), "vec_id", "left_anti").select(
-        "vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id")
-    )
-    return members.unionByName(alone)
