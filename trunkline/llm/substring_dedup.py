@@ -21,22 +21,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from trunkline.llm.fm_index import WordIndex
-from trunkline.llm.words import hash_sequences, mix, texts_words
+from trunkline.llm.words import hash_sequences, mix, small_batches, texts_words
 from trunkline.session import materialize
 
-# Stretches that one task compares, and words that one index holds.
-BLOCK_STRETCHES, SHARD_WORDS = 3_000_000, 2_000_000
-# Windows of one stretch: those that share an anchor are never more than half a window's words.
+# Stretches that one task compares, and words that one index holds: about 100 MB of memory each.
+BLOCK_STRETCHES, SHARD_WORDS = 1_000_000, 500_000
+# A stretch: hashes of all its words and of its anchor, its first window and its number of windows.
 _STRETCH = np.dtype([("content", "u8"), ("anchor", "u4"), ("first", "u4"), ("windows", "u1")])
 _TEXT = np.dtype([("doc", "i8"), ("row", "i8"), ("n", "i4")])
-_PLACE = np.dtype([("doc", "i8"), ("row", "i8"), ("first", "i4"), ("windows", "i4"), ("shard", "i4")])
+_PLACE = np.dtype([("doc", "i8"), ("row", "i8"), ("first", "i4"), ("windows", "i4"), ("anchor", "u4")])
 _PACKED = "kind int, part int, places binary"
 _POWER = np.uint64(0xD6E8FEB86659FD93)
 
 
 def stretches(words: np.ndarray, length: int) -> np.ndarray:
     """All windows of ``length`` words, as stretches of consecutive windows with one anchor."""
-    group = length // 2
+    group = max(1, length // 3)
     hashes = hash_sequences(words, group)
     n, span = len(words) - length + 1, length - group + 1
     if n <= 0:
@@ -120,7 +120,7 @@ def _runs(*keys: np.ndarray) -> np.ndarray:
     return np.cumsum(new)
 
 
-def _compare_stretches(table: pa.Table, n_parts: int, n_shards: int) -> pa.Table:
+def _compare_stretches(table: pa.Table, n_parts: int) -> pa.Table:
     """Places of stretches that repeat as a whole (kind 0), and of those to be searched (kind 1)."""
     found = np.frombuffer(b"".join(table["stretches"].to_pylist()), _STRETCH)
     texts = np.frombuffer(b"".join(table["texts"].to_pylist()), _TEXT)
@@ -135,7 +135,7 @@ def _compare_stretches(table: pa.Table, n_parts: int, n_shards: int) -> pa.Table
         return _table([])
     places = np.empty(len(found), _PLACE)
     places["doc"], places["row"], places["first"], places["windows"] = texts["doc"], texts["row"], found["first"], found["windows"]
-    places["shard"] = found["anchor"] // 7 % n_shards
+    places["anchor"] = found["anchor"]
     content = _runs(found["anchor"], found["content"])
     start = np.searchsorted(content, content)  # the earliest stretch of equal content
     # An input row that occurs twice is one text, so its stretches are as early as themselves.
@@ -156,7 +156,7 @@ def _by_text(table: pa.Table) -> pa.Table:
 
 def _words_of_stretches(batches, length: int, n_shards: int):
     """The words of the stretches to be searched, packed by shard."""
-    for batch in batches:
+    for batch in small_batches(batches):
         places, words = [], []
         for wanted, text in zip(batch.column("places").to_pylist(), texts_words(batch.column("text"), fold_case=False)):
             for place in np.frombuffer(wanted, _PLACE):
@@ -165,8 +165,9 @@ def _words_of_stretches(batches, length: int, n_shards: int):
         rows = []
         if places:
             places = np.array(places, _PLACE)
-            for shard in np.unique(places["shard"]):
-                own = np.flatnonzero(places["shard"] == shard)
+            shards = mix(places["anchor"].astype(np.uint64)) % np.uint64(n_shards)
+            for shard in np.unique(shards):
+                own = np.flatnonzero(shards == shard)
                 rows.append((int(shard), places[own].tobytes(), np.concatenate([words[i] for i in own]).tobytes()))
         columns = list(zip(*rows)) or [[], [], []]
         yield pa.RecordBatch.from_arrays(
@@ -197,7 +198,7 @@ def _search_shard(table: pa.Table, length: int, n_parts: int) -> pa.Table:
 
 
 def _drop_repeats(batches, length: int, keep_layout: bool):
-    for batch in batches:
+    for batch in small_batches(batches):
         kept, total, removed = [], [], []
         for text, places in zip(batch.column("text").to_pylist(), batch.column("_places").to_pylist()):
             words = (text or b"").split()
@@ -235,13 +236,15 @@ def drop_repeated_passages(docs: DataFrame, length: int = 20, keep_layout: bool
     named = docs.select(F.col("_row").alias("row"), F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(2**63))).alias("doc"), "text")
     # Two anchors in about half a window's words; a text's bytes bound its words.
     most = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 4
-    n_blocks, n_shards = 1 + most // max(1, length // 4) // BLOCK_STRETCHES, 1 + most // 8 // SHARD_WORDS
+    n_blocks = 1 + most // max(1, length // 4) // BLOCK_STRETCHES
     blocks = named.mapInArrow(
         partial(_deal_stretches, length=length, n_blocks=n_blocks), "block int, stretches binary, texts binary"
     )
     compared = materialize(
-        blocks.groupBy("block").applyInArrow(lambda block: _compare_stretches(block, n_blocks, n_shards), _PACKED)
+        blocks.groupBy("block").applyInArrow(lambda block: _compare_stretches(block, n_blocks), _PACKED)
     )
+    searched_bytes = compared.where("kind = 1").agg(F.sum(F.octet_length("places"))).first()[0] or 0
+    n_shards = 1 + searched_bytes // _PLACE.itemsize * 3 * length // 2 // SHARD_WORDS
     by_text = "row bigint, places binary"
     wanted = compared.where("kind = 1").groupBy("part").applyInArrow(_by_text, by_text)
     words = named.select("row", "text").dropDuplicates(["row"]).join(wanted, "row").mapInArrow(

@@ -26,7 +26,7 @@ WINDOW, STEP = 40, 28
 LENGTHS = 64
 GRAM = 4
 # Windows that one Python worker remembers.
-MAX_WINDOWS = 1_000_000
+MAX_WINDOWS = 400_000
 # The score from which a text counts as toxic.
 DECISION = 0.3
 

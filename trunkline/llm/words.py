@@ -63,6 +63,12 @@ def hash_sequences(words: np.ndarray, length: int) -> np.ndarray:
     return mix(out)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """Batches of at most ``rows`` rows, so that a task holds few whole texts at once."""
+    for batch in batches:
+        yield from (batch.slice(i, rows) for i in range(0, len(batch), rows))
+
+
 def texts_words(texts: pa.Array, fold_case: bool) -> Iterator[np.ndarray]:
     """Word hashes of each text of a binary column, one array per row; a null text has no words."""
     texts = pc.fill_null(texts, b"") if texts.null_count else texts
