@@ -22,13 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trunkline.llm.components import connected_components
-from trunkline.llm.words import hash_sequences, texts_words
+from trunkline.llm.words import hash_sequences, small_batches, texts_words
 from trunkline.session import materialize
 
 # Part of a document's shingles, in percent beyond what a partner may lack, that the first step looks at.
 EXTRA_PERCENT = 10
 # Shingles that one task compares, and documents that one task joins.
-BLOCK_SHINGLES = 3_000_000
+BLOCK_SHINGLES = 1_000_000
 REGION_DOCS = 4_000
 _BLOCKS = pa.schema([("block", pa.int32()), ("hashes", pa.binary()), ("owners", pa.binary()), ("sizes", pa.binary())])
 
@@ -89,7 +89,7 @@ def _lowest_shingles(batches, length: int, percent: int, n_blocks: int):
 
 def _keep_sets(batches, length: int):
     """Whole sets of texts, named by their keys.  The id that brought a text here may have others too."""
-    for batch in batches:
+    for batch in small_batches(batches):
         wanted = batch.column("key").to_pylist()
         sets = [shingle_set(words, length) for words in texts_words(batch.column("text"), fold_case=True)]
         found = [(key, len(s), s.tobytes()) for key, s in zip(wanted, sets) if set_key(s) == key]
@@ -136,26 +136,33 @@ def _sum_shared(table: pa.Table) -> pa.Table:
     return pa.table({"key": keys, "shared": np.bincount(place, counts).astype(np.int64)})
 
 
-def _list_shared(table: pa.Table) -> pa.Table:
+def _list_shared(table: pa.Table, n_parts: int) -> pa.Table:
+    """The shared shingles of a block with their numbers of owners, packed by ranges of owners."""
     hashes, owners, counts = _shared(table)
-    order = np.argsort(owners, kind="stable")
-    held, starts = np.unique(owners[order], return_index=True)
-    cut = lambda x: pa.array([part.tobytes() for part in np.split(x[order], starts[1:])] if len(held) else [], pa.binary())
-    return pa.table({"id": pa.array(held, pa.int64()), "hashes": cut(hashes), "owners": cut(counts.astype(np.int64))})
+    part = owners % n_parts
+    held = np.unique(part)
+    cut = lambda x: pa.array([x[part == p].astype(np.int64).tobytes() for p in held], pa.binary())
+    return pa.table({"part": pa.array(held, pa.int64()), "ids": cut(owners), "hashes": cut(hashes.view(np.int64)), "counts": cut(counts)})
+
+
+def _by_document(table: pa.Table) -> pa.Table:
+    """All shared shingles of each document of a range, the rarest first."""
+    ids, hashes, counts = (np.frombuffer(b"".join(table[c].to_pylist()), np.int64) for c in ("ids", "hashes", "counts"))
+    order = np.lexsort((hashes, counts, ids))
+    held, starts = np.unique(ids[order], return_index=True)
+    return pa.table({"id": held, "hashes": pa.array([h.tobytes() for h in np.split(hashes[order], starts[1:])], pa.binary())})
 
 
 def _rarest_shared(batches, percent: int):
     """The shingles whose regions a document joins: so many of its rarest that a partner has one of them."""
     for batch in batches:
         ids, pivots = [], []
-        for doc, n, parts in zip(*(c.to_pylist() for c in batch.columns)):
-            hashes = np.frombuffer(b"".join([p["hashes"] for p in parts]), np.int64)
-            owners = np.frombuffer(b"".join([p["owners"] for p in parts]), np.int64)
-            alone = n - len(hashes)
-            wanted = n + (-percent * n // 100) + 1 - alone
+        for doc, n, shared in zip(*(c.to_pylist() for c in batch.columns)):
+            shared = np.frombuffer(shared, np.int64)
+            wanted = n + (-percent * n // 100) + 1 - (n - len(shared))  # shingles without another owner come first
             if wanted > 0:
                 ids.append(doc)
-                pivots.append(hashes[np.lexsort((hashes, owners))[:wanted]])
+                pivots.append(shared[:wanted])
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(pivots, pa.list_(pa.int64()))], names=["id", "pivots"])
 
 
@@ -236,11 +243,14 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     whole = texts.mapInArrow(partial(_keep_sets, length=length), "id bigint, n bigint, shingles binary")
     whole = materialize(whole)
     total, n_docs = whole.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    n_blocks = 1 + total // BLOCK_SHINGLES
     blocks = whole.select("id", "shingles").mapInArrow(
-        partial(_whole_sets, n_blocks=1 + total // BLOCK_SHINGLES), "block int, hashes binary, owners binary, sizes binary"
+        partial(_whole_sets, n_blocks=n_blocks), "block int, hashes binary, owners binary, sizes binary"
+    )
+    listed = blocks.groupBy("block").applyInArrow(
+        lambda block: _list_shared(block, n_blocks), "part bigint, ids binary, hashes binary, counts binary"
     )
-    listed = blocks.groupBy("block").applyInArrow(_list_shared, "id bigint, hashes binary, owners binary")
-    listed = listed.groupBy("id").agg(F.collect_list(F.struct("hashes", "owners")).alias("parts"))
+    listed = listed.groupBy("part").applyInArrow(_by_document, "id bigint, hashes binary")
     pivots = materialize(
         whole.select("id", "n").join(listed, "id")
         .mapInArrow(partial(_rarest_shared, percent=percent), "id bigint, pivots array<bigint>")
