@@ -232,6 +232,24 @@ def test_toxicity_on_held_out_texts(spark):
     assert all(0 <= r["s"] < toxicity.DECISION for r in odd.collect())
 
 
+def test_rare_toxic_terms_are_learned():
+    import random
+
+    rng = random.Random(7)
+    made_up = lambda: "".join(rng.choice("bcdfgklmnprstvz") + rng.choice("aeiou") for _ in range(4))
+    plain = [made_up() for _ in range(300)]
+    # Made-up words stand for abuse; each is in about one of fifty toxic texts.  All texts have names of their own.
+    abuse = [made_up() for _ in range(50)]
+
+    def text(*words):
+        return " ".join([*rng.choices(plain, k=60), made_up(), made_up(), *words]).encode()
+
+    model = toxicity.fit([text(rng.choice(abuse)) for _ in range(400)], [text() for _ in range(3200)])
+    measure = model.measure()
+    assert sum(measure.text(text(word)) >= model.decision for word in abuse) >= 15
+    assert sum(measure.text(text()) >= model.decision for _ in range(200)) <= 5
+
+
 def test_no_labels_call_nothing_toxic(spark, docs):
     labels = spark.createDataFrame([(None, 1), (3, None)], "doc_id bigint, toxic int")
     model = toxicity.fit_labelled(docs, labels)

@@ -106,8 +106,8 @@ def _typical(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
         return found
 
     often, seldom = groups(toxic), groups(ordinary)
-    least, ratio = max(3, 0.03 * len(toxic)), 10 * len(toxic) / max(1, len(ordinary))
-    telling = {g for g, n in often.items() if n >= least and n > ratio * (seldom[g] + 1)}
+    ratio = 20 * len(toxic) / max(1, len(ordinary))
+    telling = {g for g, n in often.items() if n >= 3 and n > ratio * (seldom[g] + 1)}
     samples = []
     for text in toxic:
         parts = []
@@ -123,8 +123,8 @@ def _typical(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
 def fit(toxic: list[bytes], ordinary: list[bytes]) -> ToxicityModel:
     """Train both dictionaries and calibrate the weights of length pairs and the decision."""
     plain = [b" " + b" ".join(text.lower().split())[:1500] + b" " for text in ordinary]
-    # Short segments, as the typical stretches are words; a small dictionary, as every match in it should tell.
-    typical = _train(_typical(toxic, ordinary), 1024, k=16, d=6)
+    # Short segments, as the typical stretches are words; room for terms that few texts use.
+    typical = _train(_typical(toxic, ordinary), 4096, k=16, d=6)
     model = ToxicityModel(typical, _train(plain, 16_384), np.zeros(LENGTHS**2), math.inf)
     if not toxic or not ordinary:
         return model
