@@ -250,6 +250,21 @@ def test_rare_toxic_terms_are_learned():
     assert sum(measure.text(text()) >= model.decision for _ in range(200)) <= 5
 
 
+def test_decision_weighs_the_sample_by_all_labels(spark, monkeypatch):
+    # Made-up words stand for abuse; ordinary texts use the second one now and then.
+    toxic = [b"ka lo mi vorgutz"] * 50 + [b"ka lo mi blexnarf"] * 50
+    ordinary = [b"ka lo mi nu re st"] * 198 + [b"ka lo mi blexnarf"] * 2
+    even, rare = toxicity.fit(toxic, ordinary), toxicity.fit(toxic, ordinary, (100, 40_000))
+    called = [[m.measure().text(t) >= m.decision for t in (toxic[0], toxic[-1])] for m in (even, rare)]
+    assert called == [[True, True], [True, False]]
+
+    monkeypatch.setattr(toxicity, "ORDINARY_TEXTS", 5)
+    monkeypatch.setattr(toxicity, "fit", lambda *sample: sample)
+    labelled = spark.createDataFrame([(i, "ka lo", int(i < 10)) for i in range(100)], "doc_id bigint, text string, toxic int")
+    toxic, ordinary, totals = toxicity.fit_labelled(labelled, labelled.select("doc_id", "toxic"))
+    assert (len(toxic), len(ordinary), totals) == (10, 5, (10, 90))
+
+
 def test_no_labels_call_nothing_toxic(spark, docs):
     labels = spark.createDataFrame([(None, 1), (3, None)], "doc_id bigint, toxic int")
     model = toxicity.fit_labelled(docs, labels)

@@ -120,8 +120,11 @@ def _typical(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
     return [s for s in samples if len(s) > 2 * GRAM]
 
 
-def fit(toxic: list[bytes], ordinary: list[bytes]) -> ToxicityModel:
-    """Train both dictionaries and calibrate the weights of length pairs and the decision."""
+def fit(toxic: list[bytes], ordinary: list[bytes], totals: tuple[int, int] | None = None) -> ToxicityModel:
+    """Train both dictionaries and calibrate the weights of length pairs and the decision.
+
+    ``totals`` are the numbers of toxic and ordinary texts that the two samples stand for.
+    """
     plain = [b" " + b" ".join(text.lower().split())[:1500] + b" " for text in ordinary]
     # Short segments, as the typical stretches are words; room for terms that few texts use.
     typical = _train(_typical(toxic, ordinary), 4096, k=16, d=6)
@@ -141,9 +144,12 @@ def fit(toxic: list[bytes], ordinary: list[bytes]) -> ToxicityModel:
     model.weights = np.where(counts[0] >= 3, ratio, 0)
     scores = np.array([model.weights[s].max(initial=0) for s in seen])
     is_toxic = np.arange(len(scores)) < len(toxic)
-    # The decision with the best F1 on the sample, halfway to the next lower score.
+    # The decision with the best F1 on all that the samples stand for, halfway to the next lower score.
     levels = np.unique(scores)[::-1]
-    f1 = [2 * (is_toxic & (scores >= x)).sum() / ((scores >= x).sum() + len(toxic)) for x in levels]
+    n_toxic, n_ordinary = totals or (len(toxic), len(ordinary))
+    hits = np.array([(scores[is_toxic] >= x).mean() for x in levels]) * n_toxic
+    alarms = np.array([(scores[~is_toxic] >= x).mean() for x in levels]) * n_ordinary
+    f1 = 2 * hits / (hits + alarms + n_toxic)
     best = int(np.argmax(f1))
     model.decision = float((levels[best] + levels[min(best + 1, len(levels) - 1)]) / 2)
     return model
@@ -152,8 +158,8 @@ def fit(toxic: list[bytes], ordinary: list[bytes]) -> ToxicityModel:
 def fit_labelled(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit a model on a bounded sample of ``docs(doc_id, text)`` with ``labels(doc_id, toxic)``.
 
-    The sample is drawn by a hash of the id.  Labels that are null are ignored.  Without toxic or
-    without ordinary texts the model calls nothing toxic.
+    The sample is drawn by a hash of the id; the decision counts all labels.  Labels that are null are
+    ignored.  Without toxic or without ordinary texts the model calls nothing toxic.
     """
     labels = labels.where("doc_id is not null").select("doc_id", "toxic")
     picked = [
@@ -164,7 +170,10 @@ def fit_labelled(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     text = F.left(F.col("text"), F.lit(TEXT_CHARS)).cast("binary").alias("text")
     rows = docs.select("doc_id", text).join(sample, "doc_id").where("text is not null").orderBy("doc_id").toArrow()
     texts, toxic = rows["text"].to_pylist(), rows["toxic"].to_pylist()
-    return fit([t for t, y in zip(texts, toxic) if y == 1], [t for t, y in zip(texts, toxic) if y == 0])
+    totals = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    return fit(
+        [t for t, y in zip(texts, toxic) if y == 1], [t for t, y in zip(texts, toxic) if y == 0], (totals.get(1, 0), totals.get(0, 0))
+    )
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
