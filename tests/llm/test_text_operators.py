@@ -265,6 +265,14 @@ def test_decision_weighs_the_sample_by_all_labels(spark, monkeypatch):
     assert (len(toxic), len(ordinary), totals) == (10, 5, (10, 90))
 
 
+def test_toxicity_learns_from_whole_texts(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit", lambda *sample: sample)
+    texts = ["ka lo " * 30_000 + "end", "mi nu " * 30_000 + "end"]
+    labelled = spark.createDataFrame([(i, text, i) for i, text in enumerate(texts)], "doc_id bigint, text string, toxic int")
+    toxic, ordinary, _ = toxicity.fit_labelled(labelled, labelled.select("doc_id", "toxic"))
+    assert [*ordinary, *toxic] == [text.encode() for text in texts]
+
+
 def test_no_labels_call_nothing_toxic(spark, docs):
     labels = spark.createDataFrame([(None, 1), (3, None)], "doc_id bigint, toxic int")
     model = toxicity.fit_labelled(docs, labels)

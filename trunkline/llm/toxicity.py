@@ -19,8 +19,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The largest training sample, in texts of each kind and in characters of each text.
-TOXIC_TEXTS, ORDINARY_TEXTS, TEXT_CHARS = 3_000, 6_000, 100_000
+# The largest training sample, in texts of each kind and in bytes of either kind.  Texts are taken whole.
+TOXIC_TEXTS, ORDINARY_TEXTS, SAMPLE_BYTES = 3_000, 6_000, 24 << 20
 # Bytes of a window.  A longer word is looked at in overlapping windows.
 WINDOW, STEP = 40, 28
 LENGTHS = 64
@@ -125,7 +125,7 @@ def fit(toxic: list[bytes], ordinary: list[bytes], totals: tuple[int, int] | Non
 
     ``totals`` are the numbers of toxic and ordinary texts that the two samples stand for.
     """
-    plain = [b" " + b" ".join(text.lower().split())[:1500] + b" " for text in ordinary]
+    plain = [b" " + b" ".join(text.lower().split()) + b" " for text in ordinary]
     # Short segments, as the typical stretches are words; room for terms that few texts use.
     typical = _train(_typical(toxic, ordinary), 4096, k=16, d=6)
     model = ToxicityModel(typical, _train(plain, 16_384), np.zeros(LENGTHS**2), math.inf)
@@ -161,14 +161,19 @@ def fit_labelled(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     The sample is drawn by a hash of the id; the decision counts all labels.  Labels that are null are
     ignored.  Without toxic or without ordinary texts the model calls nothing toxic.
     """
-    labels = labels.where("doc_id is not null").select("doc_id", "toxic")
+    labels = labels.where("doc_id is not null").select("doc_id", "toxic", F.xxhash64("doc_id").alias("turn"))
     picked = [
-        labels.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+        labels.where(F.col("toxic") == kind).orderBy("turn", "doc_id").limit(most)
         for kind, most in ((1, TOXIC_TEXTS), (0, ORDINARY_TEXTS))
     ]
     sample = F.broadcast(picked[0].union(picked[1]))  # ids and labels, bounded above
-    text = F.left(F.col("text"), F.lit(TEXT_CHARS)).cast("binary").alias("text")
-    rows = docs.select("doc_id", text).join(sample, "doc_id").where("text is not null").orderBy("doc_id").toArrow()
+    docs = docs.select("doc_id", F.col("text").cast("binary")).where("text is not null").join(sample, "doc_id")
+    sizes = docs.select("toxic", "turn", F.octet_length("text").alias("size")).toPandas().sort_values("turn")
+    last = [-(2**63)] * 2
+    for kind, own in sizes.groupby("toxic"):
+        fits = own["turn"][own["size"].cumsum() <= SAMPLE_BYTES]
+        last[int(kind)] = int(fits.max() if len(fits) else own["turn"].min())
+    rows = docs.where(F.col("turn") <= F.when(F.col("toxic") == 1, last[1]).otherwise(last[0])).orderBy("doc_id").toArrow()
     texts, toxic = rows["text"].to_pylist(), rows["toxic"].to_pylist()
     totals = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     return fit(
