@@ -20,9 +20,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar ones."""
-    groups = jaccard_join.similar_documents(docs, length=5, percent=80)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """Keep one document of each group of similar ones, that with the smallest id.
+
+    ``docs`` must be read from files: a row's place there is its key, as ids may repeat or be null.
+    Documents without words resemble nothing and all stay.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    ranked = keyed.select("_key", F.col("doc_id").alias("_id"))
+    groups = jaccard_join.similar_documents(keyed.select(F.col("_key").alias("doc_id"), "text"), length=5, percent=80)
+    first = (
+        groups.join(ranked, F.col("doc_id") == F.col("_key"))
+        .groupBy("component_id")
+        .agg(F.min(F.struct(F.col("_id").isNull(), "_id", "_key")).getField("_key").alias("_key"))
+    )
+    return keyed.join(first, "_key", "left_semi").select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

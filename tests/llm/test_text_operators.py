@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tests.llm.texts import SCHEMA, documents
 from trunkline.llm import jaccard_join, mixing, packing, substring_dedup, token_store, toxicity
 from trunkline.llm.fm_index import WordIndex
@@ -291,3 +292,12 @@ def test_empty_tables(spark, nothing):
         mixing.mix_sources(nothing.withColumn("size", F.lit(1)), weights, 1.5, 2),
     ):
         assert empty.collect() == []
+
+
+def test_one_document_of_each_similar_group_stays(spark, scratch):
+    same, other = "a b c d e f g h", "i j k l m n o p"
+    made = [(5, same), (5, same), (5, other), (7, other), (None, same), (None, "q r s t u v w"), (None, "x y z x z y"), (9, None)]
+    spark.createDataFrame(made, "doc_id bigint, text string").write.parquet(f"{scratch}/docs")
+    got = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(f"{scratch}/docs"), "").collect()
+    want = [(5, same), (5, other), (None, "q r s t u v w"), (None, "x y z x z y"), (9, None)]
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
