@@ -68,6 +68,15 @@ def test_few_vectors_find_all_others(spark):
     assert got == [(1, 1, 2), (1, 2, 3), (2, 1, 1), (2, 2, 3), (3, 1, 1), (3, 2, 2)]
 
 
+def test_small_leaves_do_not_shorten_results(spark, monkeypatch):
+    none = np.zeros(0, np.int64)
+    tree = ann_tree.Tree(np.array([[5.0], [1.0], [2.0], [9.0]]), [np.array([1, 2, 3]), none, none, none], np.array([-1, 0, 1, 2]), visits=1)
+    monkeypatch.setattr(ann_tree, "fit_tree", lambda *_, **__: tree)
+    table = spark.createDataFrame([(i, [x], None, "") for i, x in enumerate([1.0, 2.0, 2.1] + [9.0] * 20)], VECTORS)
+    got = ann_tree.nearest_neighbours(table, table.where("vec_id = 0"), k=10).orderBy("rank").collect()
+    assert [r["vec_id"] for r in got] == list(range(1, 11))
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(0, 40)] + [(100, i) for i in range(101, 160)] + [(159, 7), (200, 200), (300, 299), (None, 3)]
     got = dict(connected_components(spark.createDataFrame(links, "x bigint, y bigint")).collect())

@@ -2,7 +2,7 @@
 
 The tree is fitted on a bounded sample and then holds every row.  A query walks the tree through a
 priority queue of nodes, nearest centre first, and visits as many leaves as a calibration on held-out
-queries found necessary for the wanted recall.  Rows and queries meet leaf by leaf in blocks of
+queries found necessary for the wanted recall, and more while they hold too few rows.  Rows and queries meet leaf by leaf in blocks of
 bounded size, and distances are exact.
 """
 
@@ -49,14 +49,17 @@ class Tree:
             moving = moving[[len(self.children[n]) > 0 for n in node[moving]]]
         return self.leaf[node]
 
-    def best_bins(self, query: np.ndarray, visits: int) -> list[int]:
-        """The first ``visits`` leaves in best-bin-first order."""
+    def best_bins(self, query: np.ndarray, visits: int, sizes: np.ndarray | None = None, least: int = 0) -> list[int]:
+        """The first leaves in best-bin-first order: ``visits``, and more until they hold ``least`` rows.
+
+        ``sizes`` are the rows of each leaf."""
         away = ((self.centers - query) ** 2).sum(axis=1)
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < visits:
+        queue, found, held = [(0.0, 0)], [], 0
+        while queue and (len(found) < visits or held < least):
             _, node = heapq.heappop(queue)
             if not len(self.children[node]):
                 found.append(int(self.leaf[node]))
+                held += int(sizes[found[-1]]) if sizes is not None else 0
             for child in self.children[node]:
                 heapq.heappush(queue, (away[child], int(child)))
         return found
@@ -118,9 +121,9 @@ def _to_leaves(batches, tree: Tree):
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaf)], names=[*batch.schema.names, "leaf"])
 
 
-def _to_best_bins(batches, tree: Tree):
+def _to_best_bins(batches, tree: Tree, sizes: np.ndarray, k: int):
     for batch in batches:
-        bins = [tree.best_bins(q, tree.visits) for q in matrix(batch.column("embedding"))]
+        bins = [tree.best_bins(q, tree.visits, sizes, k + 1) for q in matrix(batch.column("embedding"))]
         yield pa.RecordBatch.from_arrays(
             [*batch.columns, pa.array(bins, pa.list_(pa.int64()))], names=[*batch.schema.names, "leaves"]
         )
@@ -167,14 +170,18 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int = 10, recall
 
     schema = "vec_id bigint, embedding array<float>, "
     homes = materialize(rows.mapInArrow(partial(_to_leaves, tree=tree), schema + "leaf bigint"))
-    blocks = homes.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
+    leaves = materialize(homes.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")))
+    blocks = leaves.select("leaf", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks"))
+    sizes = np.zeros(tree.n_leaves, np.int64)
+    for leaf, n_rows in leaves.collect():
+        sizes[leaf] = n_rows
     query_blocks = -(-n_queries // BLOCK_ROWS)
     homes = homes.join(blocks, "leaf").select(
         "vec_id", "embedding", "leaf", F.pmod(F.xxhash64("vec_id"), "blocks").alias("block"),
         F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("part"),
     )
     visits = (
-        asked.mapInArrow(partial(_to_best_bins, tree=tree), schema + "leaves array<bigint>")
+        asked.mapInArrow(partial(_to_best_bins, tree=tree, sizes=sizes, k=k), schema + "leaves array<bigint>")
         .select("vec_id", "embedding", F.explode("leaves").alias("leaf"))
         .join(blocks, "leaf")
         .select(
