@@ -126,6 +126,15 @@ def test_few_outcomes_are_shrunk_to_the_domain(spark):
     assert got["new.a.com"] > 0.5 > got["new.b.com"] and got["h1.a.com"] > 0.8
 
 
+def test_sites_under_a_long_suffix_have_their_own_record(spark):
+    pages = spark.createDataFrame([(1, "http://new.bad.co.uk/"), (2, "http://new.good.co.uk/")], "page_id int, url string")
+    labelled = [(f"http://h{i}.{site}.co.uk/{n}", bad) for site, bad in (("bad", 1), ("good", 0)) for i in range(9) for n in range(20)]
+    outcomes = spark.createDataFrame(labelled, "url string, bad int")
+    judged = url_reputation.filter_urls(pages, outcomes, [], [], long_suffixes=url_reputation.LONG_SUFFIXES)
+    rate = {r["page_id"]: r["bad_rate"] for r in judged.collect()}
+    assert rate[1] > 0.7 and rate[2] < 0.3
+
+
 def test_empty_tables(spark):
     vectors = spark.createDataFrame([], VECTORS)
     pages, outcomes = spark.createDataFrame([], "page_id bigint, url string"), spark.createDataFrame([], "url string, bad int")

@@ -84,6 +84,7 @@ def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
         outcomes,
         allow=["com/", "www.example.com/en/"],
         block=["example.com/en/", "net/es/", "net/fr/"],
+        long_suffixes=url_reputation.LONG_SUFFIXES,
     )
 
 

@@ -16,6 +16,22 @@ from pyspark.sql import functions as F
 
 from trunkline.session import materialize
 
+# Common public suffixes of two labels, under which anyone can register a domain.
+LONG_SUFFIXES = tuple(
+    f"{kind}.{country}"
+    for country, kinds in {
+        "ar": "com edu gob gov net org", "au": "asn com edu gov id net org", "br": "adv art blog com edu eng gov ind inf jus leg med mil net org tv",
+        "cn": "ac com edu gov net org", "co": "com edu gov net org", "hk": "com edu gov idv net org", "id": "ac co go or sch web",
+        "il": "ac co gov muni net org", "in": "ac co edu firm gen gov ind net org res", "jp": "ac ad co ed go gr lg ne or",
+        "ke": "ac co go ne or sc", "kr": "ac co go ne or pe re", "mx": "com edu gob net org", "my": "com edu gov net org",
+        "ng": "com edu gov net org", "nz": "ac co geek gen govt net org school", "pe": "com edu gob net org", "ph": "com edu gov net org",
+        "pk": "com edu gov net org", "pl": "com edu gov net org", "pt": "com edu gov org", "sg": "com edu gov net org", "th": "ac co go in net or",
+        "tr": "av bel com edu gen gov k12 net org web", "tw": "com edu gov idv net org", "ua": "com edu gov in kiev net org",
+        "uk": "ac co gov ltd me net nhs org plc police sch", "uy": "com edu gub net org", "ve": "co com edu gob net org", "vn": "com edu gov net org",
+        "za": "ac co edu gov net org web",
+    }.items()
+    for kind in kinds.split()
+)
 _HOST_AND_PATH = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -104,13 +120,15 @@ def host_reputation(hosts: DataFrame, z: float = 1.64, long_suffixes: Sequence[s
 
 
 def filter_urls(
-    pages: DataFrame, outcomes: DataFrame, allow: Sequence[str], block: Sequence[str], tolerance: float = 0.5
+    pages: DataFrame, outcomes: DataFrame, allow: Sequence[str], block: Sequence[str], tolerance: float = 0.5,
+    long_suffixes: Sequence[str] = (),
 ) -> DataFrame:
     """Judge every row of ``pages(page_id, url)``.
 
     A page that a rule fits gets the rule's verdict.  Any other page is blocked when the bad rate of
     its host is above ``tolerance`` even at the lower bound of its posterior.  ``outcomes(url, bad)``
-    are labelled pages, ``bad`` 0 or 1; rows with a null are ignored.
+    are labelled pages, ``bad`` 0 or 1; rows with a null are ignored.  ``long_suffixes`` lists suffixes
+    of two labels, like ``co.uk``, under which domains are registered.
 
     Returns ``page_id, host, path, rule, verdict, bad_rate``.  Null or malformed urls have the empty
     host, which has a reputation like any other; repeated rows are judged each.
@@ -125,6 +143,6 @@ def filter_urls(
     by_rule = F.when(F.col("rule").isin(list(block)), "block").when(F.col("rule").isNotNull(), "allow")
     return (
         judged.withColumn("rule", rule)
-        .join(host_reputation(hosts).drop("n", "bad"), "host")
+        .join(host_reputation(hosts, long_suffixes=long_suffixes).drop("n", "bad"), "host")
         .select("page_id", "host", "path", "rule", F.coalesce(by_rule, by_host).alias("verdict"), "bad_rate")
     )
