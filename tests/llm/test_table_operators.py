@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from trunkline.llm import ann_tree, embedding_dedup, sharding, url_reputation
+from trunkline.llm import ann_tree, embedding_dedup, sharding, top_products, url_reputation
 from trunkline.llm.components import connected_components
 
 VECTORS = "vec_id bigint, embedding array<float>, label int, copies string"
@@ -139,7 +139,47 @@ def test_empty_tables(spark):
     vectors = spark.createDataFrame([], VECTORS)
     pages, outcomes = spark.createDataFrame([], "page_id bigint, url string"), spark.createDataFrame([], "url string, bad int")
     for empty in (
-        embedding_dedup.link_near_vectors(vectors), ann_tree.nearest_neighbours(vectors, vectors),
+        embedding_dedup.link_near_vectors(vectors), ann_tree.nearest_neighbours(vectors, vectors), top_products.top_products(vectors.withColumnRenamed("embedding", "weights"), vectors.withColumnRenamed("embedding", "weights")),
         sharding.shuffle_into_shards(pages, 4), url_reputation.filter_urls(pages, outcomes, ["com/"], []),
     ):
         assert empty.collect() == []
+
+
+def _weights(seed=2, n=3000, d=9):
+    rng = np.random.default_rng(seed)
+    x = rng.integers(-40, 40, (n, d)) * (rng.random((n, d)) < 0.4)
+    x[100:400] = x[100]  # more equal rows than any query returns
+    rows = [(7 * i, row.tolist()) for i, row in enumerate(x)]
+    odd = [None, [], [None] + [1] * (d - 1), [1 << 30] * d, [3], [0] * (d + 2)]
+    return rows + rows[:30] + [(7 * (n + i), w) for i, w in enumerate(odd)] + [(None, [1] * d)]
+
+
+@pytest.mark.parametrize("shard_rows", [500, top_products.SHARD_ROWS])
+def test_highest_products_equal_brute_force(spark, monkeypatch, shard_rows):
+    monkeypatch.setattr(top_products, "SHARD_ROWS", shard_rows)
+    monkeypatch.setattr(top_products, "PART_QUERIES", 60)
+    made = _weights()
+    table = spark.createDataFrame([(*r, "clash") for r in made], "vec_id bigint, weights array<bigint>, score string")
+    got = collections.defaultdict(list)
+    for r in top_products.top_products(table, table.where("vec_id % 20 = 0"), k=10).orderBy("query_id", "rank").collect():
+        got[r["query_id"]].append((r["rank"], r["vec_id"], r["score"]))
+    fit = {i: w + [0] * (11 - len(w)) for i, w in made if i is not None and w is not None and None not in w and max(w, default=0) < 1 << 30}
+    ids, x = np.array(list(fit)), np.array(list(fit.values()))
+    want = {}
+    for q in ids[ids % 20 == 0]:
+        score = x @ np.array(fit[q])
+        best = [i for i in np.lexsort((ids, -score)) if ids[i] != q][:10]
+        want[int(q)] = [(rank, int(ids[i]), int(score[i])) for rank, i in enumerate(best, 1)]
+    assert got == want
+
+
+def test_blocks_below_the_kth_score_are_skipped():
+    x = np.repeat(np.eye(8, dtype=np.int64) * 100, 64, axis=0)
+    best = top_products.search_blocks(np.eye(8, dtype=np.int64), np.arange(8) - 8, x, np.arange(512), 3)
+    assert best.ids.tolist() == [64 * i + j for i in range(8) for j in range(3)] and (best.scores == 100).all()
+
+
+def test_products_beyond_floating_point_are_exact():
+    x = np.array([[2**28, 1], [2**28, 0]])
+    best = top_products.search_blocks(np.array([[2**28, 1]]), np.array([9]), x, np.array([5, 4]), 2)
+    assert best.ids.tolist() == [5, 4] and best.scores.tolist() == [2**56 + 1, 2**56]

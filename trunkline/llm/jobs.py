@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trunkline.llm import ann_tree, embedding_dedup, jaccard_join, mixing, packing, sharding, substring_dedup, token_store, toxicity, url_reputation
+from trunkline.llm import ann_tree, embedding_dedup, jaccard_join, mixing, packing, sharding, substring_dedup, token_alignment, token_store, top_products, toxicity, url_reputation
 from trunkline.session import materialize, read_table, state_root
 
 # Maximal runs of anything but ASCII white space.
@@ -114,3 +114,19 @@ def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     kept = substring_dedup.drop_repeated_passages(docs, length=20, keep_layout=False)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def highest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 highest inner products of every hundredth embedding, in steps of 1/1024 a component."""
+    finite = lambda x: ~F.isnan(x) & (F.abs(x) != float("inf"))
+    steps = F.transform("embedding", lambda x: F.when(finite(x), F.floor(x.cast("double") * 1024)))
+    table = read_table(spark, tables_dir, "embeddings").select("vec_id", steps.alias("weights"))
+    return top_products.top_products(table, table.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer line up in each document."""
+    docs = read_table(spark, tables_dir, "documents")
+    return token_alignment.align_documents(docs, "byte_bpe_50k.json", "piece_bpe_32k.model").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )

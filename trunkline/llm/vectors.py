@@ -21,8 +21,8 @@ def usable_vectors(table: DataFrame) -> DataFrame:
     return fit.where(F.size("embedding") == (common.n if common else 0))
 
 
-def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    """A column of equally long vectors as a double-precision matrix."""
+def matrix(column: pa.ChunkedArray | pa.Array, kind: type = np.float64) -> np.ndarray:
+    """A column of equally long vectors as a matrix, in double precision unless told otherwise."""
     chunk = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    values = chunk.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    values = chunk.flatten().to_numpy(zero_copy_only=False).astype(kind)
     return values.reshape(len(chunk), -1) if len(chunk) else np.zeros((0, 0))
