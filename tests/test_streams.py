@@ -74,6 +74,6 @@ def test_campaign_stream_restart_and_out_of_order_runs(spark, sf001, scratch):
     assert sorted(r["run_id"] for r in reports) == runs
     assert all(r["period_end"].hour == 23 and r["period_end"].minute == 59 for r in reports)
     # A replayed batch id is skipped.
-    versions = job.table.current()[0]
+    versions = job.table.current().number
     job._apply(rows.where(F.col("run_id") == runs[0]), 0)
-    assert job.table.current()[0] == versions
+    assert job.table.current().number == versions

@@ -12,7 +12,7 @@ from trunkline.functions.parse import parse_int as parse_int_expr
 from trunkline.functions.parse import parse_timestamp as ts_expr
 from trunkline.functions.text import squish as squish_expr
 from trunkline.operators import campaigns as ops
-from trunkline.operators.upsert import latest_per_key, merge_latest
+from trunkline.operators.upsert import latest_per_key
 from trunkline.session import materialize, new_run_dir, read_table, table_path
 from trunkline.sinks.snapshot import SnapshotTable
 
@@ -172,10 +172,7 @@ def cells_load_updates(classified: DataFrame, types: DataFrame) -> DataFrame:
 def apply_cells_load(spark: SparkSession, table: SnapshotTable, classified: DataFrame, types: DataFrame,
                      note: str = "") -> int:
     """Merge the accepted rows of every classified run into ``table`` as one new snapshot."""
-    updates = cells_load_updates(classified, types)
-    columns = [c for c in ops.CAMPAIGN_COLUMNS if c != "campaign_id"]
-    merged = merge_latest(table.read(), updates, "campaign_id", columns)
-    return table.commit(merged, note)
+    return table.upsert(cells_load_updates(classified, types), ops.CAMPAIGN_COLUMNS[1:], note)
 
 
 def campaign_cells_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -192,7 +189,7 @@ def campaign_cells_load(spark: SparkSession, tables_dir: str, out_dir: str | Non
     ops.quarantined(classified).write.parquet(f"{run_dir}/rejects")
     report = classified.groupBy("run_id").agg(F.count(F.when(F.col("outcome") == "accepted", 1)).alias("accepted"))
     report.write.parquet(f"{run_dir}/report")
-    table = SnapshotTable(spark, f"{run_dir}/campaigns")
+    table = SnapshotTable(spark, f"{run_dir}/campaigns", "campaign_id")
     table.adopt(table_path(tables_dir, "campaigns"))
     apply_cells_load(spark, table, classified, types, note="cells-load")
     return table.read().select(*ops.CAMPAIGN_COLUMNS)

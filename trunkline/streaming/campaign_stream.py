@@ -3,8 +3,8 @@
 Each micro-batch holds whole runs (a run is landed as one file, and the
 file source never splits a file).  A run that goes on in a later batch stops
 the stream, because its first rows may hide or repeat later ones.  The batch is classified, its accepted
-rows collapsed to the latest run per id and merged into the snapshot
-table with "newer run wins" order keys, so runs take effect in
+rows collapsed to the latest run per id and merged into the touched buckets
+of the snapshot table with "newer run wins" order keys, so runs take effect in
 ``landed_at, run_id`` order whatever order they arrive in.  A batch whose
 id is already in the snapshot log is skipped on replay, so a restart
 applies no run twice and skips none.  A report row per run gives its
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from trunkline.functions.periods import previous_day_period
 from trunkline.operators import campaigns as camp
-from trunkline.operators.upsert import latest_per_key, merge_latest
+from trunkline.operators.upsert import latest_per_key
 from trunkline.sinks.snapshot import SnapshotTable
 from trunkline.streaming.files import parquet_stream
 
@@ -28,7 +28,7 @@ class CampaignLoadStream:
                  initial_table: str | None = None, max_files_per_trigger: int | None = None):
         self.spark, self.source, self.types = spark, source, types
         self.root = root.rstrip("/")
-        self.table = SnapshotTable(spark, f"{self.root}/campaigns")
+        self.table = SnapshotTable(spark, f"{self.root}/campaigns", "campaign_id")
         self.initial_table = initial_table
         self.max_files = max_files_per_trigger
 
@@ -57,8 +57,6 @@ class CampaignLoadStream:
             stamped = enriched.withColumn("_applied_at", F.col("landed_at")).withColumn("_applied_run", F.col("run_id"))
             cols = [*camp.CAMPAIGN_COLUMNS, "_applied_at", "_applied_run"]
             updates = latest_per_key(stamped.select(*cols), "campaign_id", ["_applied_at", "_applied_run"])
-            columns = [c for c in camp.CAMPAIGN_COLUMNS if c != "campaign_id"]
-            merged = merge_latest(self.table.read(), updates, "campaign_id", columns)
             runs = batch.groupBy("run_id").agg(F.min("landed_at").alias("landed_at"))
             counts = classified.groupBy("run_id").agg(F.count(F.when(F.col("outcome") == "accepted", 1)).alias("accepted"))
             start, end = previous_day_period("landed_at")
@@ -68,7 +66,7 @@ class CampaignLoadStream:
                 F.lit(batch_id).cast("bigint").alias("batch_id"),
             )
             report.write.mode("overwrite").parquet(f"{self.reports_path}/batch_id={batch_id}")
-            self.table.commit(merged, note)
+            self.table.upsert(updates, camp.CAMPAIGN_COLUMNS[1:], note)
         finally:
             batch.unpersist()
 
