@@ -3,6 +3,8 @@ route chart responses (``chart_pages``)."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +13,10 @@ from trunkline.functions.periods import trailing_period as trailing_period_expr
 from trunkline.functions.text import html_escape, html_unescape
 from trunkline.operators import reports
 from trunkline.operators import sip as sip_ops
-from trunkline.session import new_run_dir, qualified, read_table
+from trunkline.session import materialize, new_run_dir, qualified, read_table
 from trunkline.sinks.files import write_text_files
 from trunkline.sources import sip_pages
+from trunkline.sources.fetch import visit_servers
 
 THRESHOLD = 5.0
 LOOKBACK_MINUTES = 20
@@ -112,6 +115,34 @@ def sip_report_outbox(spark: SparkSession, tables_dir: str, out_dir: str | None
     return _write_outbox(out, out_dir or new_run_dir(spark, "sip_report_outbox"))
 
 
+def collect_live(visits: DataFrame, fetch: Callable[[dict, str | None], object], folder: str, pause_s: float = 0.0) -> DataFrame:
+    """Collect statistics from live servers and report their routes under 5% ASR per visit.
+
+    ``fetch`` and ``pause_s`` are those of ``sources.fetch.visit_servers``.  One message per visit that
+    did not fail is written to ``folder`` as the ``outbox`` table, and every failed visit and route to
+    ``failed``."""
+    answers, failed = visit_servers(visits, fetch, pause_s)
+    failed.write.parquet(f"{folder.rstrip('/')}/failed")
+    charts, pages = answers.where("route_id IS NOT NULL"), answers.where("route_id IS NULL")
+    points = sip_pages.chart_points(charts, keep=("visit_id", "server", "route"))
+    flagged = materialize(sip_ops.monitor(points, keys=("visit_id", "server", "route"), threshold=THRESHOLD, rank_within=("visit_id",)))
+    rows = reports.report_rows(flagged, ["visit_id"], html_escape(html_unescape(F.col("route"))))
+    messages = reports.render_outbox(pages.select("visit_id", "server", "asked_at"), rows, ["visit_id"], F.col("asked_at"), THRESHOLD)
+    _write_outbox(messages.select("visit_id", "server", "subject", "html"), folder)
+    return flagged.select("visit_id", "server", "route", "total", "answered", "asr", "sip_mix", "position")
+
+
+def sip_live_monitor(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Routes under 5% ASR per live visit, with ``sip_service`` answering for the servers."""
+    def fetch(visit: dict, route_id: str | None) -> object:
+        if route_id is None:
+            return visit["page_status"], visit["route_page"]
+        return next((c["body"] for c in visit["charts"] or [] if c and c["route_id"] == route_id), None)
+
+    visits = read_table(spark, tables_dir, "sip_service")
+    return collect_live(visits, fetch, out_dir or new_run_dir(spark, "sip_live_monitor"))
+
+
 def source_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per collection cycle: ``error``, ``empty`` or ``ok``, with route counts."""
     charts = _charts(spark, tables_dir)

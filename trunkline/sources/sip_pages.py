@@ -7,6 +7,7 @@ pattern stay aligned, and ``arrays_zip`` pairs them.
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -70,6 +71,12 @@ def route_catalog(pages: DataFrame, keep: tuple[str, ...] = ("cycle_id", "server
     )
 
 
+def page_routes(body: str) -> list[tuple[str, str]]:
+    """Id and name of each route on one page, as in :func:`route_catalog`, for
+    collectors that must know them while they fetch."""
+    return [(value, name.strip()) for value, name in re.findall(OPTION_PATTERN, body) if value != PLACEHOLDER_ROUTE_ID]
+
+
 class _RouteOptions(HTMLParser):
     """Options of the route selection: value and text, in document order."""
 
