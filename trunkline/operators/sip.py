@@ -159,6 +159,39 @@ def monitor(
     return rank_flagged(low_asr(stats, threshold), rank_within)
 
 
+def recovery_times(obs: DataFrame, minutes: int = 20, lasting: int = 3, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Outages per server and route, and when the route had recovered.
+
+    An outage is a run of periods of ``minutes`` under the threshold, without a
+    gap.  Recovery begins with the first later period that starts ``lasting``
+    periods in a row above the route's ASR over all its calls.  Each period looks
+    ahead once to the next recovery, so outages are not matched with periods.
+    """
+    period = F.window("ts", f"{minutes} minutes").start
+    stats = route_stats(obs.withColumn("period", period), (*ROUTE_KEYS, "period"), with_mix=False)
+    route = Window.partitionBy(*ROUTE_KEYS)
+    in_order = route.orderBy("period")
+    later = in_order.rowsBetween(1, Window.unboundedFollowing)
+    step = F.make_dt_interval(mins=F.lit(minutes))
+    above = F.col("asr") > F.col("usual_asr")
+    lasts = above
+    for n in range(1, lasting):
+        lasts &= F.lead(above, n).over(in_order)
+        lasts &= F.lead("period", n).over(in_order) == F.col("period") + step * n
+    rated = stats.withColumn("usual_asr", asr(F.sum("answered").over(route), F.sum("total").over(route)))
+    known = rated.withColumn("_back", F.when(lasts, F.col("period"))).withColumn("recovered_at", F.min("_back").over(later))
+    down = known.where(F.col("asr") < threshold)
+    opens = F.coalesce(F.col("period") != F.lag("period").over(in_order) + step, F.lit(True))
+    outages = down.withColumn("_opens", opens).withColumn("_run", F.count_if("_opens").over(in_order))
+    last = F.max_by("recovered_at", "period")
+    found = outages.groupBy(*ROUTE_KEYS, "_run").agg(
+        F.min("period").alias("outage_start"), (F.max("period") + step).alias("outage_end"),
+        F.first("usual_asr").alias("usual_asr"), last.alias("recovered_at"),
+    )
+    waited = F.timestamp_diff("MINUTE", "outage_end", "recovered_at")
+    return found.drop("_run").withColumn("recovery_minutes", waited)
+
+
 def report_text_columns(stats: DataFrame) -> DataFrame:
     """ASR with two decimals and ``%``; counts as plain integers."""
     return stats.select(

@@ -12,6 +12,7 @@ from trunkline.functions.parse import parse_int as parse_int_expr
 from trunkline.functions.parse import parse_timestamp as ts_expr
 from trunkline.functions.text import squish as squish_expr
 from trunkline.operators import campaigns as ops
+from trunkline.operators.outliers import far_above
 from trunkline.operators.upsert import latest_per_key
 from trunkline.session import materialize, new_run_dir, read_table, table_path
 from trunkline.sinks.snapshot import SnapshotTable
@@ -222,6 +223,17 @@ def campaign_load_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compared.select("campaign_id", change.alias("change"), "changed")
 
 
+def campaign_error_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaigns with far more errors or blacklisted numbers than is usual for
+    their client, a sign of bad contact lists."""
+    results = read_table(spark, tables_dir, "campaign_results").where("file_rows <> 0")
+    shares = results.select("campaign_id", "client", F.inline(F.array(*(
+        F.struct(F.lit(kind).alias("kind"), (F.col(kind) / F.col("file_rows")).alias("share")) for kind in ("errors", "blacklisted")
+    ))))
+    found = far_above(shares, ["client", "kind"], "share")
+    return found.select("campaign_id", "kind", "client", "share", F.col("usual").alias("usual_share"), "spread")
+
+
 def campaign_cost_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sent messages and amount per month and client, with the share of all
     the month's messages that its busiest client sent."""
@@ -238,6 +250,15 @@ def campaign_cost_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Equivalent DuckDB statements.
 
+ERROR_OUTLIERS_SQL = """
+WITH shares AS (
+  SELECT campaign_id, 'errors' AS kind, client, errors / file_rows AS share FROM campaign_results WHERE file_rows <> 0
+  UNION ALL SELECT campaign_id, 'blacklisted', client, blacklisted / file_rows FROM campaign_results WHERE file_rows <> 0),
+usual AS (SELECT *, median(share) OVER (PARTITION BY client, kind) AS usual_share FROM shares),
+spread AS (SELECT *, median(abs(share - usual_share)) OVER (PARTITION BY client, kind) AS spread FROM usual)
+SELECT campaign_id, kind, client, share, usual_share, spread FROM spread
+WHERE share - usual_share > 5 * spread AND share - usual_share > 0.05
+"""
 CLIENT_COSTS_SQL = """
 WITH c AS (
   SELECT CAST(date_trunc('month', registered_at) AS DATE) AS month, client, CAST(sum(sent) AS BIGINT) AS sent,

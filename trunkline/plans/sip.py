@@ -142,6 +142,12 @@ def route_degradation_streak(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).drop("_run")
 
 
+def route_recovery_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long after each outage a route is back above its usual ASR and stays
+    there for an hour, to judge carriers."""
+    return ops.recovery_times(read_table(spark, tables_dir, "sip_watch"))
+
+
 def sip_period_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calls per calendar day, server, route and exact label, zeros included."""
     obs = _counts(spark, tables_dir)
@@ -193,6 +199,30 @@ mix AS (
   FROM shares GROUP BY server, route)
 """
 
+RECOVERY_TIMES_SQL = """
+WITH periods AS (
+  SELECT server, route, time_bucket(INTERVAL 20 MINUTE, ts) AS p, sum(calls) AS total,
+         coalesce(sum(calls) FILTER (WHERE regexp_extract(sip_label, '[0-9]{3}') = '200'), 0) AS answered
+  FROM sip_watch WHERE calls <> 0 GROUP BY ALL),
+usual AS (SELECT server, route, sum(answered) / sum(total) * 100 AS usual_asr FROM periods GROUP BY ALL),
+rated AS (SELECT *, answered / total * 100 AS asr FROM periods JOIN usual USING (server, route)),
+back AS (
+  SELECT a.server, a.route, a.p FROM rated a JOIN rated b USING (server, route) JOIN rated c USING (server, route)
+  WHERE b.p = a.p + INTERVAL 20 MINUTE AND c.p = a.p + INTERVAL 40 MINUTE
+    AND a.asr > a.usual_asr AND b.asr > b.usual_asr AND c.asr > c.usual_asr),
+low AS (
+  SELECT *, epoch(p) // 1200 - row_number() OVER (PARTITION BY server, route ORDER BY p) AS run FROM rated WHERE asr < 5),
+outages AS (
+  SELECT server, route, usual_asr, min(p) AS outage_start, max(p) + INTERVAL 20 MINUTE AS outage_end
+  FROM low GROUP BY server, route, usual_asr, run),
+recovered AS (
+  SELECT o.*, min(b.p) AS recovered_at
+  FROM outages o LEFT JOIN back b ON b.server = o.server AND b.route = o.route AND b.p >= outage_end
+  GROUP BY ALL)
+SELECT server, route, outage_start, outage_end, usual_asr, recovered_at,
+       date_diff('minute', outage_end, recovered_at) AS recovery_minutes
+FROM recovered
+"""
 FLAGGED_ROUTES_SQL = f"""
 WITH {_CODED_COUNTS_CTE}
 SELECT s.server, s.route, s.total, s.answered, s.asr, coalesce(m.sip_mix, '') AS sip_mix,

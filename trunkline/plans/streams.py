@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trunkline.operators.campaigns import CAMPAIGN_COLUMNS
 from trunkline.session import new_run_dir, read_table, state_root, table_path
 from trunkline.streaming.campaign_stream import CampaignLoadStream
+from trunkline.streaming.level_stream import LevelStream
 from trunkline.streaming.sip_stream import PeriodMonitorStream, last_minutes_of_hour
 
 
@@ -34,6 +35,15 @@ def sip_asr_hourly_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mon.results()
 
 
+def sip_asr_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a route's ASR shifts for good, reading ``sip_watch`` as a
+    stream, to tell lasting changes from outages."""
+    state_root(spark)
+    stream = LevelStream(spark, table_path(tables_dir, "sip_watch"), new_run_dir(spark, "sip_asr_change_points"))
+    stream.run()
+    return stream.changes()
+
+
 def campaign_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply each landed run of campaign cells to the campaign table as a
     stream; returns the table once every landed run is applied."""
