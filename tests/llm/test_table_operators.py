@@ -1,6 +1,7 @@
 """Sharding, URL and embedding operators on made-up rows, odd ones included."""
 
 import collections
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -62,6 +63,26 @@ def test_neighbours_are_found_and_exact(spark):
     assert len(got) == (ids % 50 == 0).sum() and hits >= 0.9 * total
 
 
+def test_a_tile_of_near_copies_needs_little_memory():
+    rng = np.random.default_rng(4)
+    x = 1 + 0.02 * rng.normal(size=(4000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    tracemalloc.start()
+    pairs = sum(len(i) for i, _ in embedding_dedup.close_pairs(x, x, np.eye(64), 0.9))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert pairs == len(x) ** 2 and peak < 200 << 20
+
+
+def test_double_vectors_and_repeated_rows(spark):
+    rows = [(i % 40, [1.0, float(i % 40)]) for i in range(80)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    got = ann_tree.nearest_neighbours(table, table.where("vec_id = 5"), k=4).orderBy("rank").collect()
+    assert [r["vec_id"] for r in got] == [4, 6, 3, 7]
+    linked = embedding_dedup.link_near_vectors(table, 0.999).where("vec_id = 39").collect()
+    assert len(linked) == 2 and {r["component_id"] for r in linked} != {39}
+
+
 def test_few_vectors_find_all_others(spark):
     table = spark.createDataFrame([(1, [1.0, 0.0], None, ""), (2, [1.0, 0.0], None, ""), (3, [0.0, 2.0], None, "")], VECTORS)
     got = [(r["query_id"], r["rank"], r["vec_id"]) for r in ann_tree.nearest_neighbours(table, table, k=10).orderBy("query_id", "rank").collect()]

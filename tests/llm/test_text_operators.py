@@ -77,6 +77,14 @@ def test_regions_in_parts_lose_no_link(spark, monkeypatch):
     assert sorted(jaccard_join.similar_documents(made).collect()) == whole
 
 
+def test_rows_without_id_link_others(spark):
+    words = [f"w{i}" for i in range(60)]
+    texts = [(7, words), (None, words[3:]), (9, words[6:]), (None, ["alone"] * 9), (None, None)]
+    made = spark.createDataFrame([(i, w and " ".join(w)) for i, w in texts], "doc_id bigint, text string")
+    got = [(r["doc_id"], r["component_id"]) for r in jaccard_join.similar_documents(made).collect()]
+    assert sorted(got, key=str) == sorted([(7, 7), (9, 7), (None, 7), (None, None), (None, None)], key=str)
+
+
 def test_link_at_exactly_the_threshold():
     base = np.arange(100, 109, dtype=np.uint64)
     just = np.append(base[:8], np.uint64(7))  # 8 of 10 shared

@@ -156,11 +156,11 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int = 10, recall
 
     Returns ``query_id, rank, vec_id, score``; ``score`` is the exact Euclidean distance, ties go to
     the smaller id, and a query never finds its own id.  Vectors that are null, zero, not finite or of
-    an unusual length take no part on either side.  Repeated rows of ``table`` are found each; repeated
-    queries must not occur.  Without rows there are no results.
+    an unusual length take no part on either side.  Repeated rows count once; an id with several
+    vectors is several rows, and asks by the smallest of them.  Without rows there are no results.
     """
-    rows = materialize(usable_vectors(table))
-    asked = rows.join(queries.select("vec_id").distinct(), "vec_id", "left_semi")
+    rows = materialize(usable_vectors(table).distinct())
+    asked = rows.join(queries.select("vec_id").distinct(), "vec_id", "left_semi").groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     n, n_queries = rows.count(), asked.count()
     result = "query_id bigint, rank int, vec_id bigint, score double"
     if not n or not n_queries:
@@ -168,7 +168,7 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int = 10, recall
     picked = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("embedding").toArrow()
     tree = fit_tree(matrix(picked["embedding"]), recall=recall, k=k)
 
-    schema = "vec_id bigint, embedding array<float>, "
+    schema = f"vec_id bigint, embedding {table.schema['embedding'].dataType.simpleString()}, "
     homes = materialize(rows.mapInArrow(partial(_to_leaves, tree=tree), schema + "leaf bigint"))
     leaves = materialize(homes.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")))
     blocks = leaves.select("leaf", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks"))

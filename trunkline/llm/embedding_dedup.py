@@ -8,6 +8,7 @@ apart on it are never brought together.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -20,6 +21,8 @@ from trunkline.llm.vectors import matrix, usable_vectors
 from trunkline.session import materialize
 
 TILE_ROWS = 4096
+# Pairs that are looked at together in one task.
+BLOCK_PAIRS = 1 << 20
 # Bounds are widened by this much, far above rounding errors; the final test is exact.
 SLACK = 1e-9
 _GRAM = pa.schema([("row", pa.int32()), ("sums", pa.list_(pa.float64()))])
@@ -62,22 +65,32 @@ def _with_first_component(batches, axis: np.ndarray, edges: np.ndarray, reach: f
         )
 
 
-def close_pairs(a: np.ndarray, b: np.ndarray, axes: np.ndarray, threshold: float, step: int = 16):
-    """Row numbers of all pairs of unit vectors in ``a`` and ``b`` with a cosine of ``threshold`` or more."""
+def close_pairs(a: np.ndarray, b: np.ndarray, axes: np.ndarray, threshold: float, step: int = 16) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of all pairs of unit vectors in ``a`` and ``b`` with a cosine of ``threshold`` or more.
+
+    They come block by block: a block holds few enough pairs for its vectors to be copied."""
     ra, rb = a @ axes, b @ axes
-    rest = lambda m, k: np.sqrt(np.maximum(0, (m[:, k:] ** 2).sum(axis=1)))
-    found = []
-    for at in range(0, len(a), 1024):
-        dot = ra[at : at + 1024, :step] @ rb[:, :step].T
-        i, j = np.nonzero(dot + np.outer(rest(ra[at : at + 1024], step), rest(rb, step)) >= threshold - SLACK)
-        found.append((i + at, j, dot[i, j]))
-    i, j, dot = (np.concatenate(x) for x in zip(*found))
-    for k in range(step, a.shape[1], step):
-        dot += np.einsum("ij,ij->i", ra[i, k : k + step], rb[j, k : k + step])
-        keep = dot + rest(ra, k + step)[i] * rest(rb, k + step)[j] >= threshold - SLACK
-        i, j, dot = i[keep], j[keep], dot[keep]
-    exact = np.einsum("ij,ij->i", a[i], b[j]) >= threshold
-    return i[exact], j[exact]
+    dims = a.shape[1]
+    rest_a, rest_b = ([np.sqrt(np.maximum(0, (m[:, k:] ** 2).sum(axis=1))) for k in range(0, dims + step, step)] for m in (ra, rb))
+    for at in range(0, len(a), max(1, BLOCK_PAIRS // len(b))):
+        block = slice(at, at + max(1, BLOCK_PAIRS // len(b)))
+        dot = ra[block, :step] @ rb[:, :step].T
+        i, j = np.nonzero(dot + np.outer(rest_a[1][block], rest_b[1]) >= threshold - SLACK)
+        done = step
+        if len(i) > dot.size // 8:  # where many pairs are left, one product of whole blocks is cheapest
+            dot, done = ra[block] @ rb.T, dims
+            i, j = np.nonzero(dot >= threshold - SLACK)
+        i, dot = i + at, dot[i, j]
+        for k in range(done, dims, step):
+            dot += np.einsum("ij,ij->i", ra[i, k : k + step], rb[j, k : k + step])
+            n = k // step + 1
+            keep = dot + rest_a[n][i] * rest_b[n][j] >= threshold - SLACK
+            i, j, dot = i[keep], j[keep], dot[keep]
+        # Only what lies within rounding of the threshold needs the exact product.
+        linked, near = dot > threshold + SLACK, np.flatnonzero(dot <= threshold + SLACK)
+        for part in np.array_split(near, 1 + len(near) * dims // BLOCK_PAIRS):
+            linked[part] = np.einsum("ij,ij->i", a[i[part]], b[j[part]]) >= threshold
+        yield i[linked], j[linked]
 
 
 def _compare_tiles(table: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
@@ -88,16 +101,20 @@ def _compare_tiles(table: pa.Table, axes: np.ndarray, threshold: float) -> pa.Ta
     b = a if one_tile else np.flatnonzero(~left)
     if not len(a) or not len(b):
         return _FOUND.empty_table()
-    i, j = close_pairs(unit[a], unit[b], axes, threshold)
-    i, j = a[i], b[j]
-    if one_tile:
-        i, j = i[i < j], j[i < j]
-    links = np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
     order = np.argsort(ids, kind="stable")  # a component's smallest place is then its smallest id
     place = np.empty(len(ids), np.int64)
     place[order] = np.arange(len(ids))
-    root = ids[order][local_roots(len(ids), place[i], place[j])[place]]
+    links, everyone = np.zeros(len(ids)), np.arange(len(ids))
+    root = everyone
+    for i, j in close_pairs(unit[a], unit[b], axes, threshold):
+        i, j = a[i], b[j]
+        if one_tile:
+            i, j = i[i < j], j[i < j]
+        links += np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
+        new = root[place[i]] != root[place[j]]
+        root = local_roots(len(ids), np.append(place[i[new]], everyone), np.append(place[j[new]], root))
     hit = links > 0
+    root = ids[order][root[place]]
     return pa.Table.from_arrays([pa.array(ids[hit]), pa.array(links[hit].astype(np.int64)), pa.array(root[hit])], schema=_FOUND)
 
 
@@ -110,7 +127,7 @@ def link_near_vectors(table: DataFrame, threshold: float = 0.9, tile_rows: int =
     repeats counts as several rows of one component.  Equal vectors are compared once for all of their
     rows, and links are counted, never listed, so a huge group costs no more than its different vectors.
     """
-    vectors = usable_vectors(table)
+    vectors, kind = usable_vectors(table), table.schema["embedding"].dataType.simpleString()
     same = materialize(vectors.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")))
     n = same.count()
     if not n:
@@ -120,7 +137,7 @@ def link_near_vectors(table: DataFrame, threshold: float = 0.9, tile_rows: int =
 
     def placed(edges: list[float]) -> DataFrame:
         task = partial(_with_first_component, axis=axes[:, 0], edges=np.array(edges), reach=reach)
-        return same.mapInArrow(task, "embedding array<float>, vec_id bigint, copies bigint, first double, tile bigint, last bigint")
+        return same.mapInArrow(task, f"embedding {kind}, vec_id bigint, copies bigint, first double, tile bigint, last bigint")
 
     n_tiles = -(-n // tile_rows)
     edges = placed([]).approxQuantile("first", [t / n_tiles for t in range(1, n_tiles)], 0.1 / n_tiles) if n_tiles > 1 else []

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trunkline.llm.components import connected_components
-from trunkline.llm.words import hash_sequences, small_batches, texts_words
+from trunkline.llm.words import hash_sequences, small_batches, split_by, texts_words
 from trunkline.session import materialize
 
 # Part of a document's shingles, in percent beyond what a partner may lack, that the first step looks at.
@@ -50,7 +50,8 @@ def _sets(batches, length: int):
         sets = (shingle_set(words, length) for words in texts_words(batch.column(1), fold_case=True))
         keys = [(set_key(s), len(s)) for s in sets]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), *(pa.array([k[i] for k in keys], pa.int64()) for i in (0, 1))], names=["doc_id", "key", "n"]
+            [batch.column(0), batch.column(2), *(pa.array([k[i] for k in keys], pa.int64()) for i in (0, 1))],
+            names=["doc_id", "row", "key", "n"],
         )
 
 
@@ -58,14 +59,10 @@ def _deal_blocks(owners: list[int], sets: list[np.ndarray], n_blocks: int):
     """Split shingles with their owners by hash, one row for each block."""
     hashes, sizes = np.concatenate(sets), np.array([len(s) for s in sets])
     block = ((hashes & np.uint64(0xFFFFFFFF)) * np.uint64(n_blocks)) >> np.uint64(32)
-    order = np.argsort(block.astype(np.int32), kind="stable")
-    ends = np.cumsum(np.bincount(block.astype(np.int64), minlength=n_blocks))
-    place, owner_ids = np.repeat(np.arange(len(sets)), sizes)[order], np.array(owners, np.int64)
-    rows = []
-    for b, (first, last) in enumerate(zip([0, *ends[:-1]], ends)):
-        if last > first:
-            held, counts = np.unique(place[first:last], return_counts=True)
-            rows.append((b, hashes[order[first:last]].tobytes(), owner_ids[held].tobytes(), counts.astype(np.int32).tobytes()))
+    place, owner_ids, rows = np.repeat(np.arange(len(sets)), sizes), np.array(owners, np.int64), []
+    for b, own_hashes, own_places in split_by(block.astype(np.int32), hashes, place):
+        held, counts = np.unique(own_places, return_counts=True)
+        rows.append((b, own_hashes.tobytes(), owner_ids[held].tobytes(), counts.astype(np.int32).tobytes()))
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _BLOCKS)], schema=_BLOCKS)
 
 
@@ -88,7 +85,7 @@ def _lowest_shingles(batches, length: int, percent: int, n_blocks: int):
 
 
 def _keep_sets(batches, length: int):
-    """Whole sets of texts, named by their keys.  The id that brought a text here may have others too."""
+    """Whole sets of texts, named by their keys."""
     for batch in small_batches(batches):
         wanted = batch.column("key").to_pylist()
         sets = [shingle_set(words, length) for words in texts_words(batch.column("text"), fold_case=True)]
@@ -121,13 +118,17 @@ def _shared(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes[keep], owners[keep], common[keep]
 
 
+def _packed(part: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """Integer columns as one row of packed values for each part."""
+    rows = [(p, *(piece.astype(np.int64).tobytes() for piece in pieces)) for p, *pieces in split_by(part, *columns.values())]
+    types = [pa.int64(), *[pa.binary()] * len(columns)]
+    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * len(types), types)], names=["part", *columns])
+
+
 def _count_shared(table: pa.Table, n_parts: int) -> pa.Table:
     """How many shared shingles each owner has in a block, packed by ranges of owners."""
     owners, counts = np.unique(_shared(table)[1], return_counts=True)
-    part = owners % n_parts
-    held = np.unique(part)
-    cut = lambda x: pa.array([x[part == p].astype(np.int64).tobytes() for p in held], pa.binary())
-    return pa.table({"part": pa.array(held, pa.int64()), "keys": cut(owners), "counts": cut(counts)})
+    return _packed(owners % n_parts, keys=owners, counts=counts)
 
 
 def _sum_shared(table: pa.Table) -> pa.Table:
@@ -139,10 +140,7 @@ def _sum_shared(table: pa.Table) -> pa.Table:
 def _list_shared(table: pa.Table, n_parts: int) -> pa.Table:
     """The shared shingles of a block with their numbers of owners, packed by ranges of owners."""
     hashes, owners, counts = _shared(table)
-    part = owners % n_parts
-    held = np.unique(part)
-    cut = lambda x: pa.array([x[part == p].astype(np.int64).tobytes() for p in held], pa.binary())
-    return pa.table({"part": pa.array(held, pa.int64()), "ids": cut(owners), "hashes": cut(hashes.view(np.int64)), "counts": cut(counts)})
+    return _packed(owners % n_parts, ids=owners, hashes=hashes.view(np.int64), counts=counts)
 
 
 def _by_document(table: pa.Table) -> pa.Table:
@@ -217,14 +215,17 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
 
     A text is A-Z lower-cased; its set holds the distinct runs of ``length`` words, or all its words as
     one run if it has fewer.  Returns ``doc_id, n_shingles, component_id`` for each row, the last being
-    the smallest id reachable by links.  Texts that are null or without words have an empty set and
+    the smallest id reachable by links.  Rows with a null id link others like any row, and get a null
+    component only where no linked row has an id.  Texts that are null or without words have an empty set and
     link with nothing.  Equal sets are joined as one, so copies cost no comparisons; an id that repeats
     gets one row for each of its texts; other columns are ignored.  ``percent`` must be 50 or more.
     Shingles are compared by 64-bit hashes.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
-    sets = materialize(docs.mapInArrow(partial(_sets, length=length), "doc_id bigint, key bigint, n bigint"))
-    classes = materialize(sets.where("n > 0").groupBy("key", "n").agg(F.min("doc_id").alias("doc_id")))
+    docs = docs.withColumn("row", F.xxhash64("doc_id", "text"))  # names rows without an id too
+    sets = materialize(docs.mapInArrow(partial(_sets, length=length), "doc_id bigint, row bigint, key bigint, n bigint"))
+    smallest = [F.min(name).alias(name) for name in ("doc_id", "row")]
+    classes = materialize(sets.where("n > 0").groupBy("key", "n").agg(*smallest))
     total = classes.agg(F.sum("n")).first()[0] or 0
 
     part = 100 - percent + EXTRA_PERCENT
@@ -239,7 +240,7 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     shared = shared.groupBy("part").applyInArrow(_sum_shared, "key bigint, shared bigint")
     rest = classes.join(shared, "key").where(F.col("shared") * 100 >= F.col("n") * EXTRA_PERCENT)
 
-    texts = docs.join(rest.select("doc_id", "key"), "doc_id")
+    texts = docs.select("row", "text").join(rest.select("row", "key"), "row")
     whole = texts.mapInArrow(partial(_keep_sets, length=length), "id bigint, n bigint, shingles binary")
     whole = materialize(whole)
     total, n_docs = whole.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()

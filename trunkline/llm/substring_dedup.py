@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from trunkline.llm.fm_index import WordIndex
-from trunkline.llm.words import hash_sequences, mix, small_batches, texts_words
+from trunkline.llm.words import hash_sequences, mix, small_batches, split_by, texts_words
 from trunkline.session import materialize
 
 # Stretches that one task compares, and words that one index holds: about 100 MB of memory each.
@@ -70,15 +70,13 @@ def _deal_stretches(batches, length: int, n_blocks: int):
         sizes = [len(s) for s in held]
         everything, owner = np.concatenate(held), np.repeat(np.arange(len(held)), sizes)
         block = everything["anchor"].astype(np.int64) % n_blocks
-        order = np.argsort(block, kind="stable")
         names = np.array(texts, np.int64).reshape(-1, 2)
         rows = []
-        for b, part in enumerate(np.split(order, np.cumsum(np.bincount(block, minlength=n_blocks))[:-1])):
-            if len(part):
-                own, counts = np.unique(owner[part], return_counts=True)
-                head = np.empty(len(own), _TEXT)
-                head["doc"], head["row"], head["n"] = names[own, 0], names[own, 1], counts
-                rows.append((b, everything[part].tobytes(), head.tobytes()))
+        for b, part, owners in split_by(block, everything, owner):
+            own, counts = np.unique(owners, return_counts=True)
+            head = np.empty(len(own), _TEXT)
+            head["doc"], head["row"], head["n"] = names[own, 0], names[own, 1], counts
+            rows.append((b, part.tobytes(), head.tobytes()))
         held.clear()
         texts.clear()
         return pa.RecordBatch.from_arrays(
@@ -103,8 +101,7 @@ def _deal_stretches(batches, length: int, n_blocks: int):
 
 def _packed(kind: int, places: np.ndarray, n_parts: int) -> list[tuple]:
     """Places by their texts, one row for each range of texts."""
-    part = places["row"] % n_parts
-    return [(kind, int(p), places[part == p].tobytes()) for p in np.unique(part)]
+    return [(kind, p, own.tobytes()) for p, own in split_by(places["row"] % n_parts, places)]
 
 
 def _table(rows: list[tuple]) -> pa.Table:

@@ -63,6 +63,16 @@ def hash_sequences(words: np.ndarray, length: int) -> np.ndarray:
     return mix(out)
 
 
+def split_by(part: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, ...]]:
+    """The rows of some arrays by their ``part``, put in order once: each part that occurs, then its
+    piece of every array."""
+    order = np.argsort(part, kind="stable")
+    held, starts = np.unique(part[order], return_index=True)
+    pieces = [np.split(column[order], starts[1:]) for column in columns]
+    for i, p in enumerate(held.tolist()):
+        yield p, *(column[i] for column in pieces)
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
     """Batches of at most ``rows`` rows, so that a task holds few whole texts at once."""
     for batch in batches:
