@@ -123,6 +123,12 @@ def test_repeated_passages_equal_brute_force(docs, rows, length):
     assert sum(w[1] > 0 for w in want.values()) > 15
 
 
+def test_crowded_passages_are_split_over_shards(docs, rows, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "SHARD_WORDS", 100)
+    got = substring_dedup.drop_repeated_passages(docs, 20, keep_layout=False)
+    assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["text"]) for r in got.collect()} == _without_repeats(rows, 20)
+
+
 def test_texts_that_lose_nothing_keep_their_layout(docs, rows):
     texts = {i: text for i, text, *_ in rows}
     kept = substring_dedup.drop_repeated_passages(docs).where("n_removed = 0").collect()

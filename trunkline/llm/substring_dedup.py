@@ -6,7 +6,9 @@ it, so equal windows always have equal anchors.  That splits the corpus by conte
 1. Stretches are exchanged by anchor, as hashes.  A stretch equal to an earlier one repeats as a whole.
 2. An anchor with different surroundings may still hide windows that repeat in part.  The words of
    these stretches form one compressed index per shard, and a backward search finds the earliest
-   place of each of their windows.
+   place of each of their windows.  An anchor with so many surroundings that they would overfill an
+   index, as that of a passage on a third of all pages, is split: its windows go to shards one by one,
+   each task sending only the earliest of equal ones.
 3. Each document drops the words that its repeated windows cover.
 """
 
@@ -16,6 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -29,7 +32,7 @@ BLOCK_STRETCHES, SHARD_WORDS = 1_000_000, 500_000
 # A stretch: hashes of all its words and of its anchor, its first window and its number of windows.
 _STRETCH = np.dtype([("content", "u8"), ("anchor", "u4"), ("first", "u4"), ("windows", "u1")])
 _TEXT = np.dtype([("doc", "i8"), ("row", "i8"), ("n", "i4")])
-_PLACE = np.dtype([("doc", "i8"), ("row", "i8"), ("first", "i4"), ("windows", "i4"), ("anchor", "u4")])
+_PLACE = np.dtype([("doc", "i8"), ("row", "i8"), ("first", "i4"), ("windows", "i4"), ("anchor", "u4"), ("crowded", "?")])
 _PACKED = "kind int, part int, places binary"
 _POWER = np.uint64(0xD6E8FEB86659FD93)
 
@@ -117,7 +120,7 @@ def _runs(*keys: np.ndarray) -> np.ndarray:
     return np.cumsum(new)
 
 
-def _compare_stretches(table: pa.Table, n_parts: int) -> pa.Table:
+def _compare_stretches(table: pa.Table, n_parts: int, most_contents: int) -> pa.Table:
     """Places of stretches that repeat as a whole (kind 0), and of those to be searched (kind 1)."""
     found = np.frombuffer(b"".join(table["stretches"].to_pylist()), _STRETCH)
     texts = np.frombuffer(b"".join(table["texts"].to_pylist()), _TEXT)
@@ -140,6 +143,7 @@ def _compare_stretches(table: pa.Table, n_parts: int) -> pa.Table:
     anchor = _runs(found["anchor"])
     contents = np.bincount(anchor, np.append(True, content[1:] != content[:-1]))
     search = earliest & (contents[anchor] > 1) & (np.arange(len(start)) == start)
+    places["crowded"] = contents[anchor] > most_contents
     return _table(_packed(0, places[~earliest], n_parts) + _packed(1, places[search], n_parts))
 
 
@@ -151,8 +155,24 @@ def _by_text(table: pa.Table) -> pa.Table:
     return pa.table({"row": rows, "places": pa.array([p.tobytes() for p in np.split(places, starts[1:])], pa.binary())})
 
 
+def _single_windows(places: np.ndarray, words: list[np.ndarray], length: int) -> tuple[np.ndarray, ...]:
+    """The windows of some stretches one by one: the earliest of equal ones with their hashes and words,
+    and the others, which therefore repeat."""
+    n = places["windows"]
+    single, nth = np.repeat(places, n), np.concatenate([np.arange(k) for k in n])
+    single["first"] += nth.astype(np.int32)
+    single["windows"] = 1
+    hashes = np.concatenate([hash_sequences(w, length) for w in words])
+    order = np.lexsort((single["first"], single["row"], single["doc"], hashes))
+    new = np.append(True, hashes[order][1:] != hashes[order][:-1])
+    first, again = order[new], order[~new]
+    at = (np.cumsum([len(w) for w in words]) - [len(w) for w in words]).repeat(n) + nth
+    return single[first], hashes[first], np.concatenate(words)[at[first, None] + np.arange(length)], single[again]
+
+
 def _words_of_stretches(batches, length: int, n_shards: int):
-    """The words of the stretches to be searched, packed by shard."""
+    """The words of the stretches to be searched, packed by shard.  Windows that are already known to
+    repeat come without words."""
     for batch in small_batches(batches):
         places, words = [], []
         for wanted, text in zip(batch.column("places").to_pylist(), texts_words(batch.column("text"), fold_case=False)):
@@ -160,12 +180,17 @@ def _words_of_stretches(batches, length: int, n_shards: int):
                 places.append(place)
                 words.append(text[place["first"] : place["first"] + place["windows"] + length - 1])
         rows = []
-        if places:
-            places = np.array(places, _PLACE)
-            shards = mix(places["anchor"].astype(np.uint64)) % np.uint64(n_shards)
-            for shard in np.unique(shards):
-                own = np.flatnonzero(shards == shard)
-                rows.append((int(shard), places[own].tobytes(), np.concatenate([words[i] for i in own]).tobytes()))
+        places = np.array(places, _PLACE)
+        whole, crowded = np.flatnonzero(~places["crowded"]), np.flatnonzero(places["crowded"])
+        shards = mix(places["anchor"][whole].astype(np.uint64)) % np.uint64(n_shards)
+        for shard, own in split_by(shards, whole):
+            rows.append((shard, places[own].tobytes(), np.concatenate([words[i] for i in own]).tobytes()))
+        if len(crowded):
+            single, hashes, held, again = _single_windows(places[crowded], [words[i] for i in crowded], length)
+            for shard, own, own_words in split_by(hashes % np.uint64(n_shards), single, held):
+                rows.append((shard, own.tobytes(), own_words.tobytes()))
+            for shard, own in split_by(again["row"] % n_shards, again):
+                rows.append((shard, own.tobytes(), b""))
         columns = list(zip(*rows)) or [[], [], []]
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.binary(), pa.binary()))], names=["shard", "places", "words"]
@@ -174,6 +199,11 @@ def _words_of_stretches(batches, length: int, n_shards: int):
 
 def _search_shard(table: pa.Table, length: int, n_parts: int) -> pa.Table:
     """Places of windows that occur earlier in the shard."""
+    known = pc.equal(pc.binary_length(table["words"]), 0)
+    repeated = np.frombuffer(b"".join(table["places"].filter(known).to_pylist()), _PLACE)
+    table = table.filter(pc.invert(known))
+    if not len(table):
+        return _table(_packed(0, repeated, n_parts))
     places = np.frombuffer(b"".join(table["places"].to_pylist()), _PLACE)
     words = np.frombuffer(b"".join(table["words"].to_pylist()), np.uint64)
     sizes = places["windows"].astype(np.int64) + length - 1
@@ -191,7 +221,7 @@ def _search_shard(table: pa.Table, length: int, n_parts: int) -> pa.Table:
     found = places[own[again]]
     found["first"] += nth[again].astype(np.int32)
     found["windows"] = 1
-    return _table(_packed(0, found, n_parts))
+    return _table(_packed(0, np.append(repeated, found), n_parts))
 
 
 def _drop_repeats(batches, length: int, keep_layout: bool):
@@ -237,11 +267,12 @@ def drop_repeated_passages(docs: DataFrame, length: int = 20, keep_layout: bool
     blocks = named.mapInArrow(
         partial(_deal_stretches, length=length, n_blocks=n_blocks), "block int, stretches binary, texts binary"
     )
+    most_contents = 2 * SHARD_WORDS // (3 * length)  # a stretch has half as many words again as a window
     compared = materialize(
-        blocks.groupBy("block").applyInArrow(lambda block: _compare_stretches(block, n_blocks), _PACKED)
+        blocks.groupBy("block").applyInArrow(lambda block: _compare_stretches(block, n_blocks, most_contents), _PACKED)
     )
     searched_bytes = compared.where("kind = 1").agg(F.sum(F.octet_length("places"))).first()[0] or 0
-    n_shards = 1 + searched_bytes // _PLACE.itemsize * 3 * length // 2 // SHARD_WORDS
+    n_shards = 1 + searched_bytes // _PLACE.itemsize // most_contents
     by_text = "row bigint, places binary"
     wanted = compared.where("kind = 1").groupBy("part").applyInArrow(_by_text, by_text)
     words = named.select("row", "text").dropDuplicates(["row"]).join(wanted, "row").mapInArrow(

@@ -214,7 +214,7 @@ def _close_chunk(chunk: int, docs: list[tuple], words: list[str], pair: Tokenize
     yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, t.type) for c, t in zip(alone, _ARROW)], schema=_ARROW)
 
 
-def _align_partition(batches: Iterator[pa.RecordBatch], byte_level: str, pieces: str) -> Iterator[pa.RecordBatch]:
+def _align_partition(batches: Iterator[pa.RecordBatch], byte_level: str, pieces: str, distinct: int) -> Iterator[pa.RecordBatch]:
     pair, chunk = tokenizer_pair(byte_level, pieces), TaskContext.get().partitionId() << 33
     vocabulary, docs, held = defaultdict(count().__next__), [], 0
     for batch in small_batches(batches):
@@ -226,7 +226,7 @@ def _align_partition(batches: Iterator[pa.RecordBatch], byte_level: str, pieces:
             words = split_words(text)
             docs.append((doc_id, np.fromiter(map(vocabulary.__getitem__, words), np.int32, len(words))))
             held += len(words)
-            if len(vocabulary) >= CHUNK_DISTINCT or held >= CHUNK_WORDS:
+            if len(vocabulary) >= distinct or held >= CHUNK_WORDS:
                 yield from _close_chunk(chunk, docs, list(vocabulary), pair)
                 vocabulary, docs, held, chunk = defaultdict(count().__next__), [], 0, chunk + 1
     if docs:
@@ -274,7 +274,8 @@ def align_documents(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
     folder = new_run_dir(spark, "token-alignment")
-    texts.mapInArrow(partial(_align_partition, byte_level=byte_level, pieces=pieces), _PLACED).write.parquet(folder)
+    align = partial(_align_partition, byte_level=byte_level, pieces=pieces, distinct=CHUNK_DISTINCT)
+    texts.mapInArrow(align, _PLACED).write.parquet(folder)
     placed = spark.read.schema(_PLACED).parquet(folder)
     links = placed.where("links is not null").select("chunk", F.posexplode("links").alias("at", "link")).select("chunk", "at", "link.*")
     counts = links.join(_link_counts(links), ["a", "b"]).select(F.col("chunk").alias("of"), "at", "count", "is_best")
