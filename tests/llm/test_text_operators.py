@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.texts import SCHEMA, documents
-from trunkline.llm import jaccard_join, mixing, packing, substring_dedup, token_store, toxicity
+from trunkline.llm import jaccard_join, mixing, packing, substring_dedup, token_store, tokenization, toxicity
 from trunkline.llm.fm_index import WordIndex
 from trunkline.session import state_root
 
@@ -181,6 +181,67 @@ def test_token_files_round_trip(spark, docs, rows, encode):
         start += len(want)
 
 
+class CountingTokenizer:
+    """The library's tokenizer, with a list of all it was given to encode."""
+
+    def __init__(self, path):
+        self.inner, self.given = Tokenizer.from_file(path), []
+        self.model = self
+
+    from_file = classmethod(lambda cls, path: cls(path))
+
+    def __getattr__(self, name):
+        return getattr(self.inner, name)
+
+    def encode(self, text, **options):
+        self.given += text.split()
+        return self.inner.encode(text, **options)
+
+    def tokenize(self, word):
+        self.given.append(word)
+        return self.inner.model.tokenize(word)
+
+
+@pytest.fixture()
+def counting(monkeypatch):
+    monkeypatch.setattr(tokenization, "Tokenizer", CountingTokenizer)
+    return tokenization.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+
+
+def test_punctuation_after_a_word_does_not_make_it_new(counting):
+    counting.encode("Harbour harbour, harbour. (harbour) überhaupt überhaupt! überhaupt...".encode())
+    given = " ".join(counting.tokenizer.given)
+    assert given.count("harbour") == 2 and given.count("überhaupt") == 1  # "(harbour" counts as another word
+
+
+def test_words_in_use_outlast_a_full_memory(counting, monkeypatch, encode):
+    monkeypatch.setattr(tokenization, "MAX_WORDS", 20)
+    for i in range(50):
+        text = f"harbour w{i}a w{i}b"
+        assert np.frombuffer(counting.encode(text.encode()), "<u4").tolist() == encode(text)
+        assert len(counting) + len(counting.older) <= 20
+    assert counting.tokenizer.given.count("harbour") == 1
+
+
+def test_words_have_the_ids_of_the_whole_text(counting, encode):
+    for text in (
+        "It's, dogs' 'tis rock'n'roll' don't. we'll!' x's's. ''s 's' they'Re,",
+        "3rd, (2019), 1,000.5% a1. 1a? e.g., U.S.A. x<y a|b> <b>bold</b>. --- ... #tag @me,",
+        "Überhaupt, café. cafe\u0301. e\u0301, \u0301, İstanbul. ΣΑΣ, ß! 漢字, 漢字。 ½. ²) ǅ;",
+        "no\u00a0break, \u3000wide. \u0085next; a\u200bb, \x01, a\x01. tab\tend\x0b.\x0c!\x1c? 🙂, 🙂🙂.",
+        "<|endoftext|> Harbour, <|x|>.",
+    ):
+        assert np.frombuffer(counting.encode(text.encode()), "<u4").tolist() == encode(text), text
+
+
+def test_a_run_of_codes_equals_its_single_codes():
+    values = np.random.default_rng(4).integers(0, 2**32, 9000) >> np.random.default_rng(5).integers(0, 32, 9000)
+    values[6000:7000] &= 0xFF
+    codes = token_store.Codes.encode(values)
+    for first, last in ((0, 9000), (0, 0), (9000, 9000), (8999, 9000), (4097, 5003), (5999, 7001), (6008, 6100)):
+        assert codes.run(first, last).tolist() == values[first:last].tolist()
+
+
 def test_any_code_is_read_directly():
     values = np.random.default_rng(1).integers(0, 2**32, 5000) >> np.random.default_rng(2).integers(0, 32, 5000)
     codes = token_store.Codes.encode(values)

@@ -62,6 +62,20 @@ class Codes:
             at = self._rank(bits, directory, at)
         return out
 
+    def run(self, first: int, last: int) -> np.ndarray:
+        """The values from position ``first`` up to ``last``, which lie side by side on each level."""
+        out = np.zeros(last - first, np.uint32)
+        slot = np.arange(last - first)
+        for level, (chunks, bits, directory) in enumerate(self.levels):
+            if first == last:
+                break
+            out[slot] |= chunks[first:last].astype(np.uint32) << np.uint32(8 * level)
+            more = np.unpackbits(bits[first >> 3 : (last + 7) >> 3], bitorder="little")[first & 7 :]
+            slot = slot[more[: last - first].view(bool)]
+            first = int(self._rank(bits, directory, np.array([first]))[0])
+            last = first + len(slot)
+        return out
+
     @staticmethod
     def _rank(bits: np.ndarray, directory: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Ones before each position: those before its block, its block's whole bytes and its byte."""
@@ -101,7 +115,7 @@ class TokenFile:
         self.codes = Codes([tuple(parts[i : i + 3]) for i in range(2, n, 3)])
 
     def tokens(self, first: int, last: int) -> np.ndarray:
-        return self.codes.get(np.arange(first, last))
+        return self.codes.run(first, last)
 
     def document(self, i: int) -> np.ndarray:
         return self.tokens(int(self.starts[i]), int(self.starts[i + 1]))
